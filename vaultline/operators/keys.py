@@ -1,14 +1,16 @@
 """Gap-free, ordered surrogate keys at any scale.
 
 ``row_number()`` over a window without a partition moves every row into one
-task. Instead the rows are range-partitioned on the ordering columns, sorted
-within each partition and checkpointed, so partition ``i`` holds exactly the
-``i``-th slice of the global order. Each row's position inside its partition
-comes from ``monotonically_increasing_id`` (partition index in the upper
-bits, row position in the lower 33 bits); the only values that reach the
-driver are the row counts per partition, from which the offset of every
-partition follows. Counts and positions come from the same materialized
-data, so the numbering is exact: 1..n with no gap or repeat.
+task. Instead the rows are range-partitioned on the ordering columns and
+sorted within each partition, so partition ``i`` holds exactly the ``i``-th
+slice of the global order. In that same pass each row is labelled with its
+partition index and its position inside the partition (from
+``monotonically_increasing_id``: partition index in the upper bits, position
+in the lower 33 bits), and the labelled rows are written once to shared
+scratch storage. The only values that reach the driver are the row counts
+per partition label, from which the offset of every partition follows.
+Labels and counts come from the same materialized data, so the numbering is
+exact: 1..n with no gap or repeat, whatever the sampled range boundaries.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.session import checkpoint_root
+from vaultline.session import materialize
 
 _POS_BITS = 33
 
@@ -47,17 +49,15 @@ def number_rows(df: DataFrame, order_by, name: str, start: int = 0,
     unspecified order; pass a unique ordering for a deterministic result.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     order = _order(order_by)
     ranged = (df.repartitionByRange(partitions, *order) if partitions
               else df.repartitionByRange(*order))
-    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
-    tagged = ranged.select(
+    tagged = materialize(ranged.sortWithinPartitions(*order).select(
         "*",
         pid.alias("_vl_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POS_BITS)).alias("_vl_pos"),
-    )
+    ), "numbering")
     # One row per non-empty partition: bounded by the partition count.
     counts = sorted(
         (r[0], r[1]) for r in tagged.groupBy("_vl_pid").agg(F.count(F.lit(1))).collect()
@@ -68,7 +68,7 @@ def number_rows(df: DataFrame, order_by, name: str, start: int = 0,
         running += n
     total = running - start
     if not offsets:
-        return Numbered(ranged.withColumn(name, F.lit(None).cast("long")).limit(0), 0)
+        return Numbered(df.withColumn(name, F.lit(None).cast("long")).limit(0), 0)
     offset_df = spark.createDataFrame(offsets, "_vl_pid int, _vl_offset long")
     numbered = (
         tagged.join(F.broadcast(offset_df), "_vl_pid")

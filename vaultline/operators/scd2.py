@@ -42,7 +42,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from vaultline.functions.columns import fingerprint
 from vaultline.operators.keys import number_rows
-from vaultline.session import checkpoint_root
+from vaultline.session import materialize
 
 START, END, FLAG = "dtf_start_date", "dtf_end_date", "dtf_current_flag"
 CLASSES = ("new", "changed", "deleted", "unchanged")
@@ -168,15 +168,15 @@ def apply_day(current: DataFrame, snapshot: DataFrame, spec: Scd2Spec, day,
     """
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
-    checkpoint_root(snapshot.sparkSession)
     bk, sk = spec.business_key, spec.surrogate_key
-    cls = classify(current, snapshot, spec).checkpoint(eager=True)
-    bad = cls.where("_conflict").select(bk).limit(1).collect()
+    cls = materialize(classify(current, snapshot, spec), "classified")
+    stats = cls.groupBy("change_class").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(F.col("_conflict"), F.col(bk))).alias("bad")).collect()
+    bad = [r["bad"] for r in stats if r["bad"] is not None]
     if bad:
-        raise DuplicateKeyError(
-            f"{bk}={bad[0][0]!r} has two different rows in the snapshot of {day}"
-        )
-    counts = {r[0]: r[1] for r in cls.groupBy("change_class").count().collect()}
+        raise DuplicateKeyError(f"{bk}={bad[0]!r} has two different rows in the snapshot of {day}")
+    counts = {r["change_class"]: r["n"] for r in stats}
     c = F.col("change_class")
     closed = cls.where(c.isin("changed", "deleted")).select(
         F.col("c__sk").alias(sk), F.col(bk),
@@ -229,3 +229,34 @@ def valid_on(dim: DataFrame, day) -> DataFrame:
     """Versions valid on ``day``: start <= day < end (or no end)."""
     d = F.lit(dt.date.fromisoformat(day) if isinstance(day, str) else day)
     return dim.where((F.col(START) <= d) & (F.col(END).isNull() | (d < F.col(END))))
+
+
+def classify_snapshots(previous: DataFrame, current: DataFrame, key: str,
+                       tracked: list[str]) -> DataFrame:
+    """Each key of two consecutive snapshots as new, changed, deleted or
+    unchanged (tracked values compared with NULL equal only to NULL).
+
+    Both snapshots are reduced to one row per key before the join; a key
+    with two different rows on one day raises ``DuplicateKeyError``.
+    """
+    spec = Scd2Spec("_unused", key, tuple(tracked))
+    prev = keyed_snapshot(previous, spec).select(
+        F.col(key).alias("_p_key"), F.col("_lo").alias("_p"), F.col("_conflict").alias("_p_bad"))
+    cur = keyed_snapshot(current, spec).select(
+        F.col(key).alias("_c_key"), F.col("_lo").alias("_c"), F.col("_conflict").alias("_c_bad"))
+    joined = prev.join(cur, prev["_p_key"] == cur["_c_key"], "full")
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(f"_p.{c}").eqNullSafe(F.col(f"_c.{c}"))
+    cls = (
+        F.when(F.col("_p_key").isNull(), "new")
+        .when(F.col("_c_key").isNull(), "deleted")
+        .when(same, "unchanged")
+        .otherwise("changed")
+    )
+    bad = F.coalesce(F.col("_p_bad"), F.lit(False)) | F.coalesce(F.col("_c_bad"), F.lit(False))
+    return joined.select(
+        F.coalesce("_p_key", "_c_key").alias(key),
+        F.when(bad, F.raise_error(F.lit(f"a {key} has two different rows on one day")))
+        .otherwise(cls).alias("change_class"),
+    )

@@ -22,6 +22,7 @@ from vaultline.operators.scd2 import apply_day, empty_dimension
 from vaultline.plans import facts, staging
 from vaultline.plans.dimensions import BY_NAME, DIMENSIONS
 from vaultline.sources.extracts import as_date, extract_days, on_day, read_extract, read_snapshot
+from vaultline.session import materialize
 from vaultline.sources.warehouse import Warehouse
 
 FACTS = [
@@ -154,7 +155,7 @@ class DailyLoad:
     def outflow(self) -> DataFrame:
         """Outgoing totals per account over the whole feed, computed once per run."""
         if self._outflow is None:
-            self._outflow = facts.account_outflow(self.inputs.transfers).checkpoint(eager=True)
+            self._outflow = materialize(facts.account_outflow(self.inputs.transfers), "outflow")
         return self._outflow
 
     def build_fact(self, name: str) -> DataFrame:
@@ -208,24 +209,38 @@ class DailyLoad:
             self.wh.write_daily("checks", "check_suite", self.day, self.check_suite())
 
     # -- the whole day ---------------------------------------------------
-    def steps(self) -> list[tuple[str, callable]]:
+    def levels(self) -> list[list[tuple[str, callable]]]:
+        """Steps grouped by dependency level; steps of one level are independent."""
         out = []
         for step in (1, 2, 3, 4):
-            for dim in DIMENSIONS:
-                if dim.step == step:
-                    out.append((dim.name, lambda n=dim.name: self.update_dimension(n)))
-        for name in FACTS:
-            out.append((name, lambda n=name: self.write_fact(n)))
-        out.append(("check_suite", self.run_checks))
+            out.append([(d.name, lambda n=d.name: self.update_dimension(n))
+                        for d in DIMENSIONS if d.step == step])
+        out.append([(f, lambda n=f: self.write_fact(n)) for f in FACTS if f != "fact_pd_payment_due"])
+        out.append([("fact_pd_payment_due", lambda: self.write_fact("fact_pd_payment_due"))])
+        out.append([("check_suite", self.run_checks)])
         return out
 
-    def run(self, stop_after: int | None = None) -> "DailyLoad":
-        """Run every step not yet committed. ``stop_after`` ends the run after
-        that many steps, as an interrupted run would."""
-        for i, (_, step) in enumerate(self.steps()):
-            if stop_after is not None and i >= stop_after:
-                break
-            step()
+    def steps(self) -> list[tuple[str, callable]]:
+        return [s for level in self.levels() for s in level]
+
+    def run(self, stop_after: int | None = None, parallelism: int = 8) -> "DailyLoad":
+        """Run every step not yet committed, level by level. The independent
+        steps of a level are submitted as concurrent Spark jobs, which keeps
+        the cluster busy while small code dimensions are built. ``stop_after``
+        ends the run after that many steps, as an interrupted run would."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        budget = stop_after if stop_after is not None else 10**9
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for level in self.levels():
+                level = level[:budget]
+                budget -= len(level)
+                if not level:
+                    break
+                if any(name.startswith("fact_") for name, _ in level):
+                    self.outflow()
+                for future in [pool.submit(step) for _, step in level]:
+                    future.result()
         return self
 
     def report(self) -> DataFrame:

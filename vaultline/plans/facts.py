@@ -221,3 +221,22 @@ def fact_security_value(securities: DataFrame, run_date: dt.date, dim_security:
         F.lit(run_date).alias("dtf_day_id"), "dim_security_id", "purchase_price", "market_value",
         "purchase_date",
     )
+
+
+def transfers_by_booking_day(transfers: DataFrame, dim_service_type: DataFrame,
+                             dim_service_name: DataFrame, dim_channel: DataFrame,
+                             dim_service_detail: DataFrame) -> DataFrame:
+    """The transfer fact rows of every booking day at once: each qualifying
+    transfer stamped with ``dtf_day_id`` = the date of its booking. Used by
+    multi-day reports and reruns instead of one plan per day."""
+    ft = qualifying_transfers(transfers, dim_service_type, dim_service_name, dim_channel)
+    det = _current(dim_service_detail).select(
+        F.col("service_name_code").alias("_d_name"), F.col("service_detail").alias("_d_text"))
+    ft = ft.join(
+        det,
+        (F.concat(F.lit(FUNDS_PREFIX), ft["service_name"]) == det["_d_name"])
+        & (ft["service_detail"] == det["_d_text"]),
+        "left_semi",
+    )
+    return ft.select(F.to_date("booking_date").alias("dtf_day_id"), *FUNDS_TRANSFER_COLUMNS,
+                     "loaded_at")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -77,3 +77,72 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def file_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the sizes and modification times of ``paths``, used
+    to tell whether stored results derived from them are still current."""
+    import hashlib
+
+    parts = []
+    for p in paths:
+        fs, hpath = _hadoop_path(spark, p)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:missing")
+            continue
+        summary = fs.getContentSummary(hpath)
+        status = fs.getFileStatus(hpath)
+        parts.append(f"{p}:{summary.getLength()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
+    """A new folder for intermediate results, inside the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once to shared scratch storage and read it back.
+
+    This computes a plan exactly once for several consumers and cuts its
+    lineage; unlike a cache it survives the loss of executors, and unlike an
+    RDD checkpoint it runs the plan a single time.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (metadata) through the Hadoop file system."""
+    fs, hpath = _hadoop_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_texts(spark: SparkSession, folder: str, suffix: str = ".json") -> list[str]:
+    """Contents of the small ``suffix`` files directly under ``folder``, by name."""
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in sorted(fs.listStatus(hpath), key=lambda s: str(s.getPath().getName())):
+        name = str(status.getPath().getName())
+        if name.startswith(("_", ".")) or status.isDirectory() or not name.endswith(suffix):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            out.append("\n".join(lines))
+        finally:
+            stream.close()
+    return out

@@ -6,7 +6,7 @@ Layout under one root (any Hadoop file system URI)::
     dimension/<table>/load_day=<d>/dtf_current_flag=N|Y/
     fact/<table>/dtf_day_id=<d>/
     checks/<table>/load_day=<d>/
-    _commits/                                        one row per committed write
+    _commits/                                        one small JSON file per committed write
 
 A dimension load for day ``d`` writes only the versions that day closes
 (flag ``N``) and the versions open after it (flag ``Y``); closed history of
@@ -23,18 +23,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaultline.session import path_exists
+from vaultline.session import read_texts, write_text
 from vaultline.sources.tables import read_partitioned, write_partition
 
-_COMMIT_SCHEMA = (
-    "table_name string, layer string, load_day date, row_count long, max_key long, "
-    "schema_json string, committed_at timestamp"
-)
 
 
 class OutOfOrderError(RuntimeError):
@@ -48,6 +45,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: dict[tuple[str, dt.date], dict] | None = None
+        self._lock = threading.Lock()
 
     # -- commit log ----------------------------------------------------
     @property
@@ -58,9 +56,10 @@ class Warehouse:
         """Committed writes keyed by (table, day); read once, then kept."""
         if self._commits is None:
             self._commits = {}
-            if path_exists(self.spark, self.commit_root):
-                for r in self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_root).collect():
-                    self._commits[(r["table_name"], r["load_day"])] = r.asDict()
+            for text in read_texts(self.spark, self.commit_root):
+                rec = json.loads(text)
+                rec["load_day"] = dt.date.fromisoformat(rec["load_day"])
+                self._commits[(rec["table_name"], rec["load_day"])] = rec
         return self._commits
 
     def is_committed(self, table: str, day: dt.date) -> bool:
@@ -69,14 +68,15 @@ class Warehouse:
     def commit(self, table: str, layer: str, day: dt.date, rows: int, schema: StructType,
                max_key: int | None = None) -> None:
         rec = {
-            "table_name": table, "layer": layer, "load_day": day, "row_count": int(rows),
+            "table_name": table, "layer": layer, "load_day": day.isoformat(), "row_count": int(rows),
             "max_key": max_key, "schema_json": schema.json(),
-            "committed_at": dt.datetime.now(dt.timezone.utc),
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
-        self.spark.createDataFrame([rec], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commit_root
-        )
-        self.commits()[(table, day)] = rec
+        # The data is already written; this file is what makes it visible.
+        write_text(self.spark, f"{self.commit_root}/{table}@{day.isoformat()}.json", json.dumps(rec))
+        rec["load_day"] = day
+        with self._lock:
+            self.commits()[(table, day)] = rec
 
     def committed_days(self, table: str) -> list[dt.date]:
         return sorted(d for (t, d) in self.commits() if t == table)
