@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultline.operators import quality
 from vaultline.operators.merge import latest_by_key, merge_upsert
@@ -28,7 +29,7 @@ from vaultline.sources.extracts import (
     as_date, extract_days, extract_path, read_extract, read_snapshot,
 )
 from vaultline.sources.schemas import ENTITY_KEYS, ENTITY_TABLES, EXTRACT_SCHEMAS
-from vaultline.sources.tables import HistoryTable
+from vaultline.sources.tables import HistoryTable, write_partition
 from vaultline.sources.warehouse import Warehouse
 
 EXAMPLE_DAY = "2026-03-03"
@@ -500,3 +501,40 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment account's balance after outgoing transfers, for the example day."""
     return fact_payment_balance(spark, data_dir)
 
+
+
+def _transfer_fact_for(spark: SparkSession, data_dir: str, day) -> DataFrame:
+    wh, day = stored_warehouse(spark, data_dir), as_date(day)
+    return facts.fact_funds_transfer(
+        read_extract(spark, data_dir, "funds_transfers"), day,
+        wh.dimension("dim_service_type", day), wh.dimension("dim_service_name", day),
+        wh.dimension("dim_channel", day), wh.dimension("dim_service_detail", day))
+
+
+def fact_day_rerun(spark: SparkSession, data_dir: str,
+                   run_dates=(FIRST_DAY, EXAMPLE_DAY, FIRST_DAY, "2026-03-05")) -> DataFrame:
+    """Write the transfer fact for each run date in turn into one table, each
+    write replacing only its own day's partition, and return the table."""
+    from vaultline.sources.tables import read_partitioned
+
+    root = fresh_folder(spark, "fact-rerun")
+    schema = None
+    for day in run_dates:
+        rows = _transfer_fact_for(spark, data_dir, day)
+        schema = rows.schema
+        write_partition(rows.drop("dtf_day_id"), root, "dtf_day_id", as_date(day))
+    body = StructType([f for f in schema.fields if f.name != "dtf_day_id"]).add("dtf_day_id", "date")
+    return read_partitioned(spark, root, body).select(*schema.fieldNames())
+
+
+def fact_day_append(spark: SparkSession, data_dir: str,
+                    run_dates=(FIRST_DAY, EXAMPLE_DAY, FIRST_DAY)) -> DataFrame:
+    """Append the transfer fact of each run date to one table without
+    removing anything, so a rerun day appears twice; return the table."""
+    root = fresh_folder(spark, "fact-append")
+    schema = None
+    for day in run_dates:
+        rows = _transfer_fact_for(spark, data_dir, day)
+        schema = rows.schema
+        rows.write.mode("append").partitionBy("dtf_day_id").parquet(root)
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
