@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from vaultline.functions.columns import fingerprint
-from vaultline.operators.keys import number_rows
+from vaultline.operators.keys import Numbered, number_rows
 from vaultline.session import materialize
 
 START, END, FLAG = "dtf_start_date", "dtf_end_date", "dtf_current_flag"
@@ -191,7 +191,10 @@ def apply_day(current: DataFrame, snapshot: DataFrame, spec: Scd2Spec, day,
     to_open = cls.where(c.isin("new", "changed")).select(
         F.col(bk), *[F.col(f"s_{t}").alias(t) for t in spec.tracked]
     )
-    numbered = number_rows(to_open, [bk], sk, start=max_key)
+    if counts.get("new", 0) + counts.get("changed", 0) == 0:
+        numbered = Numbered(to_open.withColumn(sk, F.lit(None).cast("long")).limit(0), 0)
+    else:
+        numbered = number_rows(to_open, [bk], sk, start=max_key)
     opened = numbered.frame.select(
         F.col(sk), F.col(bk), *spec.tracked,
         F.lit(day).alias(START), F.lit(None).cast("date").alias(END), F.lit("Y").alias(FLAG),
