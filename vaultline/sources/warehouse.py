@@ -45,7 +45,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: dict[tuple[str, dt.date], dict] | None = None
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
 
     # -- commit log ----------------------------------------------------
     @property
@@ -54,13 +54,15 @@ class Warehouse:
 
     def commits(self) -> dict[tuple[str, dt.date], dict]:
         """Committed writes keyed by (table, day); read once, then kept."""
-        if self._commits is None:
-            self._commits = {}
-            for text in read_texts(self.spark, self.commit_root):
-                rec = json.loads(text)
-                rec["load_day"] = dt.date.fromisoformat(rec["load_day"])
-                self._commits[(rec["table_name"], rec["load_day"])] = rec
-        return self._commits
+        with self._lock:
+            if self._commits is None:
+                loaded = {}
+                for text in read_texts(self.spark, self.commit_root):
+                    rec = json.loads(text)
+                    rec["load_day"] = dt.date.fromisoformat(rec["load_day"])
+                    loaded[(rec["table_name"], rec["load_day"])] = rec
+                self._commits = loaded
+            return self._commits
 
     def is_committed(self, table: str, day: dt.date) -> bool:
         return (table, day) in self.commits()
@@ -75,11 +77,15 @@ class Warehouse:
         # The data is already written; this file is what makes it visible.
         write_text(self.spark, f"{self.commit_root}/{table}@{day.isoformat()}.json", json.dumps(rec))
         rec["load_day"] = day
+        commits = self.commits()
         with self._lock:
-            self.commits()[(table, day)] = rec
+            commits[(table, day)] = rec
 
     def committed_days(self, table: str) -> list[dt.date]:
-        return sorted(d for (t, d) in self.commits() if t == table)
+        commits = self.commits()
+        with self._lock:
+            keys = list(commits)
+        return sorted(d for (t, d) in keys if t == table)
 
     def record(self, table: str, day: dt.date) -> dict:
         return self.commits()[(table, day)]
@@ -178,7 +184,9 @@ class Warehouse:
         return rows.where(F.col("dtf_day_id").isin(*nonempty)).select(*schema.fieldNames())
 
     def row_counts(self, day: dt.date, layers=("dimension", "fact")) -> list[tuple[str, int]]:
+        commits = self.commits()
+        with self._lock:
+            items = list(commits.items())
         return sorted(
-            (t, int(r["row_count"])) for (t, d), r in self.commits().items()
-            if d == day and r["layer"] in layers
+            (t, int(r["row_count"])) for (t, d), r in items if d == day and r["layer"] in layers
         )
