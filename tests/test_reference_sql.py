@@ -15,3 +15,24 @@ CASES = sorted(reference_sql().items())
 def test_job_matches_reference_sql(spark, small_dir, name, sql):
     job = getattr(jobs, name)
     assert_same_bag(spark_rows(job(spark, small_dir)), duckdb_rows(small_dir, sql))
+
+
+# Jobs that read no customer history: they must also hold on the small copy of
+# the tables with nulls, repeated rows and repeated keys.
+ODD_SAFE = ["check_unique", "check_not_null", "check_accepted_values", "extract_quarantine",
+            "scd2_classify", "orphan_accounts", "account_outflow_totals", "late_transfers",
+            "extract_csv_roundtrip", "dim_merge_upsert", "scd2_apply"]
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    odd_dir = f"{data_root}/odd"
+    job = getattr(jobs, name)
+    assert_same_bag(spark_rows(job(spark, odd_dir)), duckdb_rows(odd_dir, reference_sql()[name]))
+
+
+def test_conflicting_customer_rows_stop_the_history(spark, data_root):
+    from vaultline.operators.scd2 import DuplicateKeyError
+
+    with pytest.raises(DuplicateKeyError):
+        jobs.scd2_initial(spark, f"{data_root}/odd")
