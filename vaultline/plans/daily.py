@@ -22,7 +22,7 @@ from vaultline.operators.scd2 import apply_day, empty_dimension
 from vaultline.plans import facts, staging
 from vaultline.plans.dimensions import BY_NAME, DIMENSIONS
 from vaultline.sources.extracts import as_date, extract_days, on_day, read_extract, read_snapshot
-from vaultline.session import materialize
+from vaultline.session import materialize, remove_scratch_since, scratch_mark
 from vaultline.sources.warehouse import Warehouse
 
 FACTS = [
@@ -231,16 +231,23 @@ class DailyLoad:
         from concurrent.futures import ThreadPoolExecutor
 
         budget = stop_after if stop_after is not None else 10**9
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for level in self.levels():
-                level = level[:budget]
-                budget -= len(level)
-                if not level:
-                    break
-                if any(name.startswith("fact_") for name, _ in level):
-                    self.outflow()
-                for future in [pool.submit(step) for _, step in level]:
-                    future.result()
+        mark = scratch_mark()
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                for level in self.levels():
+                    level = level[:budget]
+                    budget -= len(level)
+                    if not level:
+                        break
+                    if any(name.startswith("fact_") for name, _ in level):
+                        self.outflow()
+                    for future in [pool.submit(step) for _, step in level]:
+                        future.result()
+        finally:
+            # Every table of the day is written by now; intermediate results
+            # this run made are no longer read.
+            self._outflow = None
+            remove_scratch_since(self.spark, mark)
         return self
 
     def report(self) -> DataFrame:

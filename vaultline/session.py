@@ -9,6 +9,7 @@ is missing and Spark runs in local mode (as in tests).
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,9 +97,34 @@ def file_signature(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+_SCRATCH: list[str] = []
+_SCRATCH_LOCK = threading.Lock()
+
+
 def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
-    """A new folder for intermediate results, inside the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new folder for intermediate results, inside the shared checkpoint folder.
+
+    Every folder handed out is remembered, so a job that has written all its
+    results can remove the scratch data it made (``remove_scratch_since``).
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    with _SCRATCH_LOCK:
+        _SCRATCH.append(path)
+    return path
+
+
+def scratch_mark() -> int:
+    """A marker of the scratch folders handed out so far."""
+    with _SCRATCH_LOCK:
+        return len(_SCRATCH)
+
+
+def remove_scratch_since(spark: SparkSession, mark: int) -> None:
+    """Remove the scratch folders handed out after ``mark`` (made by this run)."""
+    with _SCRATCH_LOCK:
+        made, _SCRATCH[mark:] = _SCRATCH[mark:], []
+    for path in made:
+        remove_own_folder(spark, path)
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
