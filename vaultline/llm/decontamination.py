@@ -22,17 +22,19 @@ from vaultline.llm.common import keyed_texts, read_table, text_or_empty
 from vaultline.session import materialize
 
 PASSAGE_WORDS = 16
-RANK = 48
+RANK = 96
 #: Words in more than this share of the passages say nothing, unless an item has no rarer ones.
 COMMON_SHARE = 0.02
 RAREST_OF_ITEM = 5
-MIN_COSINE = 0.4
+MIN_COSINE = 0.45
 #: Share of an item's words that the common subsequence must hold, and of its answer's.
 MIN_OVERLAP = 0.6
 #: Without a column ``answer``, an item's last words are its answer.
 ANSWER_WORDS = 5
 #: Items compared in one pass over the corpus; more items take more passes.
 BLOCK_ITEMS = 5_000
+#: Rows whose vectors are in memory at a time.
+SLICE_ROWS = 500
 
 _CODED = "doc_id long, text_key long, codes binary"
 
@@ -59,6 +61,12 @@ def number_items(rows: list[tuple[int, str, str | None]]) -> Items:
     return items
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def common_words(item: list[int], passage: list[int]) -> int:
     """Length of the longest common subsequence, with a bit for each word of the item."""
     places: dict[int, int] = {}
@@ -96,7 +104,7 @@ def _summed(coded: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray,
     """Adds up one array of a fixed shape over all rows: in each task, then in a few, then here."""
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
+        for batch in _slices(batches):
             add(total, batch)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
@@ -155,7 +163,7 @@ def _matches(items: Items, space: np.ndarray) -> Callable[[Iterator[pa.RecordBat
     wanted = unit(np.stack([space[words].sum(0) for words in items.words]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             terms, cells, first, codes = _tokens(batch, used)
             sums = _sum_cells(space[terms], cells, first[-1] + 1)
             row_of = np.repeat(np.arange(len(codes)), np.diff(first))
@@ -170,6 +178,9 @@ def _matches(items: Items, space: np.ndarray) -> Callable[[Iterator[pa.RecordBat
                         continue
                     begin = (start + at - first[row]) * PASSAGE_WORDS
                     part = codes[row][max(0, begin - len(words)):begin + 2 * PASSAGE_WORDS + len(words)].tolist()
+                    held = set(part)
+                    if sum(word in held for word in words) < MIN_OVERLAP * len(words):
+                        continue  # too few words for any order of them
                     share = common_words(words, part) / len(words)
                     answer = items.answers[item]
                     if share >= MIN_OVERLAP and common_words(answer, part) >= MIN_OVERLAP * len(answer):
