@@ -163,3 +163,15 @@ def test_quarantine_reasons(spark):
     for r in tagged.collect():
         counts[r.reason] = counts.get(r.reason, 0) + r.copies
     assert counts == {None: 1, "repeated_row": 2, "null_key": 1, "bad_date": 2, "conflicting_key": 2}
+
+
+def test_rows_differing_in_an_untracked_column_conflict(spark):
+    from vaultline.operators.scd2 import DuplicateKeyError, Scd2Spec, apply_day, empty_dimension
+
+    spec = Scd2Spec("sk", "id", ("status",))
+    for first, second in ((1, 999), (None, 1)):
+        rows = spark.createDataFrame([("a", "open", first), ("a", "open", second), ("b", "open", 5), ("b", "open", 5)],
+                                     "id string, status string, balance int")
+        with pytest.raises(DuplicateKeyError):
+            apply_day(empty_dimension(spark, spec, rows.schema), rows, spec, "2026-03-02", 0)
+        assert apply_day(empty_dimension(spark, spec, rows.schema), rows.where("id = 'b'"), spec, "2026-03-02", 0).opened == 1

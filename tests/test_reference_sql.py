@@ -18,10 +18,19 @@ def test_job_matches_reference_sql(spark, small_dir, name, sql):
 
 
 # Jobs that read no customer history: they must also hold on the small copy of
-# the tables with nulls, repeated rows and repeated keys.
+# the tables with nulls, repeated rows and repeated keys, where two customer rows
+# share an id.
 ODD_SAFE = ["check_unique", "check_not_null", "check_accepted_values", "extract_quarantine",
             "scd2_classify", "orphan_accounts", "account_outflow_totals", "late_transfers",
-            "extract_csv_roundtrip", "dim_merge_upsert", "scd2_apply"]
+            "extract_csv_roundtrip", "dim_merge_upsert", "scd2_apply",
+            "stg_branch", "stg_industry", "stg_security", "stg_card_type", "stg_channel", "stg_service_type",
+            "stg_service_name", "stg_service_detail", "stg_type_name_channel", "stg_customer",
+            "stg_customer_segment", "stg_currency", "stg_partner",
+            "dim_branch", "dim_industry", "dim_customer_segment", "dim_currency", "dim_partner", "dim_security",
+            "dim_card_type", "dim_channel", "dim_service_type", "dim_service_name", "dim_service_detail",
+            "dim_type_name_channel", "fact_funds_transfer", "fact_security_value",
+            "fact_funds_transfer_text_join", "fact_day_rerun", "fact_day_append", "channel_daily_volume",
+            "late_day_rerun"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
@@ -36,3 +45,8 @@ def test_conflicting_customer_rows_stop_the_history(spark, data_root):
 
     with pytest.raises(DuplicateKeyError):
         jobs.scd2_initial(spark, f"{data_root}/odd")
+
+
+def test_adhoc_sql_sees_staging_tables(spark, small_dir):
+    got = jobs.warehouse_sql_adhoc(spark, small_dir, "SELECT count(*) AS n FROM stg_branch").first()
+    assert got.n == jobs.stg_branch(spark, small_dir, jobs.LAST_DAY).count() > 0

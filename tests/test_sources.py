@@ -49,3 +49,27 @@ def test_history_table_versions(spark, tmp_path):
         table.as_of_version(9)
     with pytest.raises(UnknownVersionError):
         table.version_at(times[0] - dt.timedelta(days=1))
+
+
+@pytest.mark.parametrize("zone", ["Asia/Ho_Chi_Minh", "America/New_York"])
+def test_load_times_do_not_depend_on_the_process_zone(spark, tmp_path, monkeypatch, zone):
+    import datetime as dt
+    import time
+
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        table = HistoryTable(spark, str(tmp_path / "zoned"), StructType([StructField("x", LongType())]))
+        before = time.time_ns() // 1000
+        for _ in range(3):
+            table.append(spark.range(2).withColumnRenamed("id", "x"))
+        at = [r[0] for r in table.loads().orderBy("load_id").selectExpr("unix_micros(committed_at)").collect()]
+        assert before <= at[0] < at[1] < at[2] <= time.time_ns() // 1000
+        second = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=at[1])
+        assert table.as_of_timestamp(second).count() == 4
+        assert table.as_of_timestamp(second.replace(tzinfo=None)).count() == 4
+    finally:
+        monkeypatch.undo()
+        time.tzset()

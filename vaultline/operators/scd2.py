@@ -82,7 +82,8 @@ def dimension_schema(spec: Scd2Spec, snapshot_schema: StructType) -> StructType:
 def keyed_snapshot(snapshot: DataFrame, spec: Scd2Spec) -> DataFrame:
     """One row per business key: ``key, _lo (struct of tracked), _conflict``.
 
-    Exact repeats collapse; a key whose rows differ gets ``_conflict`` true.
+    Exact repeats collapse; a key whose rows differ in any column of the
+    snapshot, tracked or not, gets ``_conflict`` true.
     The aggregation is partial before the shuffle, so a key holding a large
     share of the rows costs no more than any other.
     """
@@ -94,10 +95,14 @@ def keyed_snapshot(snapshot: DataFrame, spec: Scd2Spec) -> DataFrame:
     else:
         snapshot = snapshot.where(key.isNotNull())
     row = F.struct(*[F.col(c) for c in spec.tracked])
+    # A NULL adds nothing to a hash, so which columns are NULL is hashed too.
+    others = [F.col(c) for c in snapshot.columns if c not in (spec.business_key, *spec.tracked)]
+    rest = F.xxhash64(*others, *[c.isNull() for c in others]) if others else F.lit(0)
     return (
         snapshot.groupBy(spec.business_key)
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .select(spec.business_key, "_lo", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"))
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.min(rest).alias("_least"), F.max(rest).alias("_most"))
+        .select(spec.business_key, "_lo",
+                (~F.col("_lo").eqNullSafe(F.col("_hi")) | (F.col("_least") != F.col("_most"))).alias("_conflict"))
     )
 
 

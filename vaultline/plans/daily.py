@@ -22,7 +22,7 @@ from vaultline.operators.scd2 import apply_day, empty_dimension
 from vaultline.plans import facts, staging
 from vaultline.plans.dimensions import BY_NAME, DIMENSIONS
 from vaultline.sources.extracts import as_date, extract_days, on_day, read_extract, read_snapshot
-from vaultline.session import materialize, remove_scratch_since, scratch_mark
+from vaultline.session import ScratchRun, materialize
 from vaultline.sources.warehouse import Warehouse
 
 FACTS = [
@@ -31,6 +31,40 @@ FACTS = [
     "fact_pd_payment_due",
 ]
 
+# The tables that each table is built from. A staging table has the parents of
+# its dimension, which is built from it alone.
+PARENTS = {
+    "dim_customer": ("dim_branch", "dim_industry", "dim_customer_segment"),
+    "dim_security": ("dim_partner",),
+    "dim_account_deposit": ("dim_customer", "dim_branch"),
+    "dim_account_payment": ("dim_customer", "dim_branch"),
+    "dim_collateral": ("dim_customer",),
+    "dim_card": ("dim_account_payment", "dim_card_type", "dim_branch"),
+    "dim_collateral_right": ("dim_collateral",),
+    "fact_funds_transfer": ("dim_service_type", "dim_service_name", "dim_channel", "dim_service_detail"),
+    "fact_card_transaction": ("dim_service_type", "dim_service_name", "dim_channel", "dim_service_detail",
+                              "dim_card"),
+    "fact_deposit_balance": ("dim_account_deposit", "dim_customer"),
+    "fact_payment_balance": ("dim_account_payment", "dim_customer"),
+    "fact_loan_and_deposit": ("dim_customer", "dim_collateral", "dim_collateral_right", "dim_industry",
+                              "dim_branch"),
+    "fact_security_value": ("dim_security",),
+    "fact_pd_payment_due": ("fact_loan_and_deposit",),
+    "check_suite": ("dim_branch", "dim_industry", "dim_customer_segment"),
+}
+
+
+def with_parents(tables) -> set[str]:
+    """``tables`` and everything that they are built from."""
+    needed, left = set(), list(tables)
+    while left:
+        name = left.pop()
+        if name not in needed:
+            needed.add(name)
+            left += PARENTS.get(name, ())
+    return needed
+
+
 # The declared column assertions: (table, column, check, accepted values).
 CHECK_SUITE = [
     Check("stg_branch", "branch_id", "unique"),
@@ -63,31 +97,36 @@ CHECK_SUITE = [
 
 
 class DayInputs:
-    """The extracts a daily run reads, each scanned lazily with pushdown."""
+    """The extracts a daily run reads, each scanned lazily with pushdown.
+
+    ``feeds_dir`` holds the two transaction feeds if they are not in ``data_dir``.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, day: dt.date):
+    def __init__(self, spark: SparkSession, data_dir: str, day: dt.date, feeds_dir: str | None = None):
         self.spark, self.data_dir, self.day = spark, data_dir, day
+        self.feeds_dir = feeds_dir or data_dir
 
     def snapshot(self, table: str) -> DataFrame:
         return read_snapshot(self.spark, self.data_dir, table, self.day)
 
     @cached_property
     def transfers(self) -> DataFrame:
-        return read_extract(self.spark, self.data_dir, "funds_transfers")
+        return read_extract(self.spark, self.feeds_dir, "funds_transfers")
 
     @cached_property
     def card_transactions(self) -> DataFrame:
-        return read_extract(self.spark, self.data_dir, "card_transactions")
+        return read_extract(self.spark, self.feeds_dir, "card_transactions")
 
 
 class DailyLoad:
     """One business day applied to a stored warehouse."""
 
-    def __init__(self, wh: Warehouse, data_dir: str, day, cvv_salt: str | None = None):
+    def __init__(self, wh: Warehouse, data_dir: str, day, cvv_salt: str | None = None,
+                 feeds_dir: str | None = None):
         self.wh = wh
         self.spark = wh.spark
         self.day = as_date(day)
-        self.inputs = DayInputs(self.spark, data_dir, self.day)
+        self.inputs = DayInputs(self.spark, data_dir, self.day, feeds_dir)
         self.cvv_salt = cvv_salt
         self.written: list[str] = []
         self._outflow: DataFrame | None = None
@@ -140,7 +179,7 @@ class DailyLoad:
         if self.wh.is_committed(name, self.day):
             return
         base = self.wh.dimension_base(name, self.day)
-        snapshot = self.stage(dim.staging).select(dim.spec.business_key, *dim.spec.tracked)
+        snapshot = self.stage(dim.staging)
         if base is None:
             current, total, max_key = empty_dimension(self.spark, dim.spec, snapshot.schema), 0, 0
         else:
@@ -223,31 +262,28 @@ class DailyLoad:
     def steps(self) -> list[tuple[str, callable]]:
         return [s for level in self.levels() for s in level]
 
-    def run(self, stop_after: int | None = None, parallelism: int = 8) -> "DailyLoad":
-        """Run every step not yet committed, level by level. The independent
+    def run(self, stop_after: int | None = None, parallelism: int = 8, only: set[str] | None = None) -> "DailyLoad":
+        """Run every step not yet committed, level by level, or those of the
+        tables in ``only`` (which must hold their parents too). The independent
         steps of a level are submitted as concurrent Spark jobs, which keeps
         the cluster busy while small code dimensions are built. ``stop_after``
         ends the run after that many steps, as an interrupted run would."""
         from concurrent.futures import ThreadPoolExecutor
 
         budget = stop_after if stop_after is not None else 10**9
-        mark = scratch_mark()
-        try:
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                for level in self.levels():
-                    level = level[:budget]
-                    budget -= len(level)
-                    if not level:
-                        break
-                    if any(name.startswith("fact_") for name, _ in level):
-                        self.outflow()
-                    for future in [pool.submit(step) for _, step in level]:
-                        future.result()
-        finally:
-            # Every table of the day is written by now; intermediate results
-            # this run made are no longer read.
-            self._outflow = None
-            remove_scratch_since(self.spark, mark)
+        totals = {"fact_deposit_balance", "fact_payment_balance"}
+        # Every table of the day is written when the run ends; what it kept in
+        # between is no longer read.
+        with ScratchRun(self.spark) as scratch, ThreadPoolExecutor(
+                max_workers=max(1, parallelism), initializer=scratch.adopt) as pool:
+            for level in self.levels():
+                level = [step for step in level if only is None or step[0] in only][:budget]
+                budget -= len(level)
+                if any(name in totals and not self.wh.is_committed(name, self.day) for name, _ in level):
+                    self.outflow()
+                for future in [pool.submit(step) for _, step in level]:
+                    future.result()
+        self._outflow = None
         return self
 
     def report(self) -> DataFrame:
@@ -258,11 +294,13 @@ class DailyLoad:
 
 
 def daily_load(spark: SparkSession, data_dir: str, warehouse_root: str, run_date,
-               cvv_salt: str | None = None) -> DataFrame:
+               cvv_salt: str | None = None, feeds_dir: str | None = None) -> DataFrame:
     """Apply ``run_date`` to the warehouse at ``warehouse_root`` and report
-    the row count of every dimension and fact after the day."""
+    the row count of every dimension and fact after the day. ``feeds_dir`` names
+    the folder of the transaction feeds where ``data_dir`` holds entities only,
+    as the rows that passed validation do."""
     wh = Warehouse(spark, warehouse_root)
-    return DailyLoad(wh, data_dir, run_date, cvv_salt).run().report()
+    return DailyLoad(wh, data_dir, run_date, cvv_salt, feeds_dir).run().report()
 
 
 def backfill(spark: SparkSession, data_dir: str, warehouse_root: str, days=None,

@@ -13,6 +13,8 @@ pass another date to run the same job for it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +23,7 @@ from vaultline.operators import quality
 from vaultline.operators.merge import latest_by_key, merge_upsert
 from vaultline.operators.scd2 import Scd2Spec, apply_day, classify_snapshots, empty_dimension, valid_on
 from vaultline.plans import facts, reports, staging
-from vaultline.plans.daily import FACTS, DailyLoad, backfill
+from vaultline.plans.daily import FACTS, PARENTS, DailyLoad, backfill, with_parents
 from vaultline.plans.dimensions import DIMENSIONS
 from vaultline.session import file_signature, fresh_folder, materialize, work_root
 from vaultline.sources.csv_extracts import read_csv_extract, write_csv_extract
@@ -43,27 +45,33 @@ LAYOUT_VERSION = "v2"
 _STORED: dict[tuple[str, str], Warehouse] = {}
 
 
-def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse built from ``data_dir`` with every extract day applied."""
-    data_dir = data_dir.rstrip("/")
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The stored warehouse of an extract folder, with what is in it so far."""
     sig = file_signature(spark, [extract_path(data_dir, t) for t in EXTRACT_SCHEMAS])
     root = f"{work_root(spark)}/warehouse-{LAYOUT_VERSION}-{sig}"
-    key = (spark.sparkContext.applicationId, root)
-    wh = _STORED.get(key)
-    if wh is None:
-        wh = Warehouse(spark, root)
-        days = extract_days(spark, data_dir)
-        pending = [d for d in days if not wh.is_committed("check_suite", d)]
-        if pending:
-            backfill(spark, data_dir, root, days)
-            wh = Warehouse(spark, root)
-        _STORED[key] = wh
+    return _STORED.setdefault((spark.sparkContext.applicationId, root), Warehouse(spark, root))
+
+
+def stored_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """The warehouse built from ``data_dir``, with every extract day applied to
+    ``tables`` (default: all) and to what they are built from. Other tables are
+    left as they are, so their input cannot hold up a job that does not read it."""
+    data_dir = data_dir.rstrip("/")
+    wh = _warehouse(spark, data_dir)
+    needed = with_parents(tables or [*(d.name for d in DIMENSIONS), *FACTS, "check_suite"])
+    for day in extract_days(spark, data_dir):
+        if not all(wh.is_committed(name, day) for name in needed):
+            DailyLoad(wh, data_dir, day).run(only=needed)
     return wh
 
 
 def _staged(name: str):
+    parents = PARENTS.get(next(d.name for d in DIMENSIONS if d.staging == name), ())
+
     def job(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY) -> DataFrame:
-        return stored_warehouse(spark, data_dir).read_daily("staging", name, as_date(day))
+        if parents:
+            stored_warehouse(spark, data_dir, *parents)
+        return DailyLoad(_warehouse(spark, data_dir.rstrip("/")), data_dir, day).stage(name)
     job.__name__ = name
     job.__doc__ = f"The staged ``{name}`` rows of one extract day."
     return job
@@ -71,7 +79,7 @@ def _staged(name: str):
 
 def _dimension(name: str):
     def job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-        return stored_warehouse(spark, data_dir).dimension(name, as_date(as_of) if as_of else None)
+        return stored_warehouse(spark, data_dir, name).dimension(name, as_date(as_of) if as_of else None)
     job.__name__ = name
     job.__doc__ = f"All versions of ``{name}`` after the last (or the given) extract day."
     return job
@@ -79,7 +87,7 @@ def _dimension(name: str):
 
 def _fact(name: str):
     def job(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
-        return stored_warehouse(spark, data_dir).fact(name, as_date(run_date))
+        return stored_warehouse(spark, data_dir, name).fact(name, as_date(run_date))
     job.__name__ = name
     job.__doc__ = f"The stored ``{name}`` rows of one run date."
     return job
@@ -138,7 +146,7 @@ fact_security_value = _fact("fact_security_value")
 def fact_funds_transfer_text_join(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """The transfer fact with service detail matched on its text alone: a
     detail text shared by k service names repeats the transfer k times."""
-    wh, day = stored_warehouse(spark, data_dir), as_date(run_date)
+    wh, day = stored_warehouse(spark, data_dir, *PARENTS["fact_funds_transfer"]), as_date(run_date)
     return facts.fact_funds_transfer(
         read_extract(spark, data_dir, "funds_transfers"), day,
         wh.dimension("dim_service_type", day), wh.dimension("dim_service_name", day),
@@ -148,7 +156,7 @@ def fact_funds_transfer_text_join(spark: SparkSession, data_dir: str, run_date=E
 
 def fact_card_transaction_text_join(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """The card transaction fact with service detail matched on text alone."""
-    wh, day = stored_warehouse(spark, data_dir), as_date(run_date)
+    wh, day = stored_warehouse(spark, data_dir, *PARENTS["fact_card_transaction"]), as_date(run_date)
     return facts.fact_card_transaction(
         read_extract(spark, data_dir, "card_transactions"), day,
         wh.dimension("dim_service_type", day), wh.dimension("dim_service_name", day),
@@ -159,7 +167,7 @@ def fact_card_transaction_text_join(spark: SparkSession, data_dir: str, run_date
 def deposit_balance_all_versions(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """The deposit balance fact joined to every customer version, so an
     account repeats once per version of its customer."""
-    wh, day = stored_warehouse(spark, data_dir), as_date(run_date)
+    wh, day = stored_warehouse(spark, data_dir, *PARENTS["fact_deposit_balance"]), as_date(run_date)
     outflow = facts.account_outflow(read_extract(spark, data_dir, "funds_transfers"))
     return facts.fact_deposit_balance(
         read_snapshot(spark, data_dir, "deposit_accounts", day), day,
@@ -210,7 +218,7 @@ def _scd2_over_days(spark: SparkSession, data_dir: str, table: str, spec: Scd2Sp
     wh = Warehouse(spark, fresh_folder(spark, f"scd2-{table}"))
     name = spec.surrogate_key
     for day in days:
-        snap = snapshot_of(day).select(spec.business_key, *spec.tracked)
+        snap = snapshot_of(day)
         base = wh.dimension_base(name, day)
         if base is None:
             current, total, max_key = empty_dimension(spark, spec, snap.schema), 0, 0
@@ -330,8 +338,9 @@ def as_of_timestamp(spark: SparkSession, data_dir: str, instant=None) -> DataFra
     between the second and third commits, which reads the second load)."""
     table = _payment_due_history(spark, data_dir)
     if instant is None:
-        times = [r[0] for r in table.loads().orderBy("load_id").select("committed_at").collect()]
-        instant = times[1] + (times[2] - times[1]) / 2 if len(times) > 2 else times[-1]
+        times = [r[0] for r in table.loads().orderBy("load_id").select(F.unix_micros("committed_at")).collect()]
+        micros = (times[1] + times[2]) // 2 if len(times) > 2 else times[-1]
+        instant = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
     return table.as_of_timestamp(instant)
 
 
@@ -355,13 +364,14 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, data_dir: str, day=LAST_DAY) -> DataFrame:
     """The declared column assertions as recorded by the daily load of ``day``."""
-    return stored_warehouse(spark, data_dir).read_daily("checks", "check_suite", as_date(day))
+    return stored_warehouse(spark, data_dir, "check_suite").read_daily("checks", "check_suite", as_date(day))
 
 
 def extract_quarantine(spark: SparkSession, data_dir: str, side_root: str | None = None) -> DataFrame:
     """Validate every entity extract, store the rows set aside with their
-    reason (and the rows passed on to staging), and count them per table,
-    day and reason."""
+    reason, and count them per table, day and reason. The other rows are
+    stored as extracts of their own in ``<side_root>/passed``, which a daily load
+    can read in place of the raw ones."""
     from functools import reduce
 
     side_root = side_root or fresh_folder(spark, "quarantine")
@@ -377,7 +387,7 @@ def extract_quarantine(spark: SparkSession, data_dir: str, side_root: str | None
                  F.to_json(F.struct(*cols)).alias("row"))
          .write.mode("overwrite").parquet(f"{side_root}/quarantined/table_name={table}"))
         tagged.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(
-            f"{side_root}/passed/{table}")
+            f"{side_root}/passed/{table}.parquet")
         counts.append(
             tagged.where(F.col("reason").isNotNull())
             .groupBy("extract_date", "reason").agg(F.sum("copies").cast("long").alias("rows"))
@@ -401,7 +411,7 @@ def account_outflow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transfer_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = stored_warehouse(spark, data_dir)
+    wh = stored_warehouse(spark, data_dir, *PARENTS["fact_funds_transfer"])
     return facts.transfers_by_booking_day(
         read_extract(spark, data_dir, "funds_transfers"),
         wh.dimension("dim_service_type"), wh.dimension("dim_service_name"),
@@ -413,7 +423,7 @@ def channel_daily_volume(spark: SparkSession, data_dir: str, first_day=FEED_STAR
     """Daily transfer count and amount per channel label."""
     rows = _transfer_fact_rows(spark, data_dir).where(
         F.col("dtf_day_id").between(F.lit(as_date(first_day)), F.lit(as_date(last_day))))
-    return reports.channel_daily_volume(rows, stored_warehouse(spark, data_dir).dimension("dim_channel"))
+    return reports.channel_daily_volume(rows, stored_warehouse(spark, data_dir, "dim_channel").dimension("dim_channel"))
 
 
 def late_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +446,7 @@ def customer_surrogate_keys(spark: SparkSession, data_dir: str, day=LAST_DAY) ->
 
 def customer_version_as_of(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY) -> DataFrame:
     """The customer version valid on ``day`` for every customer."""
-    return valid_on(stored_warehouse(spark, data_dir).dimension("dim_customer"), as_date(day))
+    return valid_on(stored_warehouse(spark, data_dir, "dim_customer").dimension("dim_customer"), as_date(day))
 
 
 def orphan_accounts(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY) -> DataFrame:
@@ -449,21 +459,21 @@ def orphan_accounts(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY) -> Data
 
 def customer_net_balance(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """Per customer: the day's net deposit and payment balances and their sum."""
-    wh, day = stored_warehouse(spark, data_dir), as_date(run_date)
+    wh, day = stored_warehouse(spark, data_dir, "fact_deposit_balance", "fact_payment_balance"), as_date(run_date)
     return reports.customer_net_balance(wh.fact("fact_deposit_balance", day),
                                         wh.fact("fact_payment_balance", day))
 
 
 def branch_deposit_totals(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """Deposit accounts and net deposit balance per branch for the run date."""
-    wh, day = stored_warehouse(spark, data_dir), as_date(run_date)
+    wh, day = stored_warehouse(spark, data_dir, "fact_deposit_balance"), as_date(run_date)
     return reports.branch_deposit_totals(wh.fact("fact_deposit_balance", day),
                                          wh.dimension("dim_account_deposit"))
 
 
 def overdue_exposure_by_branch(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """Outstanding balance of overdue loans per branch for the run date."""
-    wh, day = stored_warehouse(spark, data_dir), as_date(run_date)
+    wh, day = stored_warehouse(spark, data_dir, "fact_loan_and_deposit"), as_date(run_date)
     return reports.overdue_exposure_by_branch(wh.fact("fact_loan_and_deposit", day))
 
 
@@ -490,10 +500,12 @@ def transfer_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_sql_adhoc(spark: SparkSession, data_dir: str,
                         sql: str = reports.ADHOC_SEGMENT_BALANCE_SQL) -> DataFrame:
-    """Run analyst SQL over the finished dimension and fact tables."""
+    """Run analyst SQL over the finished staging (last day), dimension and fact tables."""
     wh = stored_warehouse(spark, data_dir)
     tables = {d.name: wh.dimension(d.name) for d in DIMENSIONS}
     tables.update({f: wh.fact(f) for f in FACTS})
+    tables.update({d.staging: wh.read_daily("staging", d.staging, wh.committed_days(d.staging)[-1])
+                   for d in DIMENSIONS})
     return reports.warehouse_sql(spark, tables, sql)
 
 
@@ -504,7 +516,7 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transfer_fact_for(spark: SparkSession, data_dir: str, day) -> DataFrame:
-    wh, day = stored_warehouse(spark, data_dir), as_date(day)
+    wh, day = stored_warehouse(spark, data_dir, *PARENTS["fact_funds_transfer"]), as_date(day)
     return facts.fact_funds_transfer(
         read_extract(spark, data_dir, "funds_transfers"), day,
         wh.dimension("dim_service_type", day), wh.dimension("dim_service_name", day),

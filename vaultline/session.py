@@ -97,34 +97,41 @@ def file_signature(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-_SCRATCH: list[str] = []
-_SCRATCH_LOCK = threading.Lock()
+_RUN = threading.local()
 
 
-def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
-    """A new folder for intermediate results, inside the shared checkpoint folder.
+class ScratchRun:
+    """The scratch folders of one run, removed when the run ends.
 
-    Every folder handed out is remembered, so a job that has written all its
-    results can remove the scratch data it made (``remove_scratch_since``).
+    Folders belong to the run that is active in the thread asking for them, so
+    runs side by side never remove each other's data. Worker threads join with
+    ``adopt``. Folders asked for outside any run stay.
     """
-    path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    with _SCRATCH_LOCK:
-        _SCRATCH.append(path)
-    return path
 
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders, self.outer = spark, [], None
+
+    def adopt(self) -> None:
+        _RUN.active = self
 
-def scratch_mark() -> int:
-    """A marker of the scratch folders handed out so far."""
-    with _SCRATCH_LOCK:
-        return len(_SCRATCH)
+    def __enter__(self) -> ScratchRun:
+        self.outer = getattr(_RUN, "active", None)
+        self.adopt()
+        return self
 
+    def __exit__(self, *_) -> None:
+        _RUN.active = self.outer
+        for path in self.folders:
+            remove_own_folder(self.spark, path)
 
-def remove_scratch_since(spark: SparkSession, mark: int) -> None:
-    """Remove the scratch folders handed out after ``mark`` (made by this run)."""
-    with _SCRATCH_LOCK:
-        made, _SCRATCH[mark:] = _SCRATCH[mark:], []
-    for path in made:
-        remove_own_folder(spark, path)
+
+def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
+    """A new folder for intermediate results, inside the shared checkpoint folder."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    run = getattr(_RUN, "active", None)
+    if run is not None:
+        run.folders.append(path)
+    return path
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:

@@ -15,6 +15,7 @@ load) through ``v``; reads prune to those partitions.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,22 +72,19 @@ class HistoryTable:
         return self.spark.read.schema(schema).parquet(self.audit_root)
 
     def _last(self):
-        row = self.loads().agg(F.max("load_id"), F.max("committed_at")).collect()[0]
-        return (row[0] or 0), row[1]
+        # Instants leave Spark as microseconds since 1970: a timestamp would
+        # take on the time zone of this Python process.
+        row = self.loads().agg(F.max("load_id"), F.max(F.unix_micros("committed_at"))).collect()[0]
+        return (row[0] or 0), (row[1] or 0)
 
     def _commit(self, df: DataFrame, operation: str) -> int:
         last_id, last_at = self._last()
         load_id = last_id + 1
         added = write_partition(df.select(*self.schema.fieldNames()), self.data_root, "load_id", load_id)
-        now = dt.datetime.now(dt.timezone.utc)
-        if last_at is not None:
-            last_at = last_at if last_at.tzinfo else last_at.replace(tzinfo=dt.timezone.utc)
-            if now <= last_at:
-                now = last_at + dt.timedelta(microseconds=1)
+        now = max(time.time_ns() // 1000, last_at + 1)
         audit = self.spark.createDataFrame(
-            [(load_id, now, operation, added)],
-            "load_id long, committed_at timestamp, operation string, added_rows long",
-        )
+            [(load_id, now, operation, added)], "load_id long, at long, operation string, added_rows long",
+        ).select("load_id", F.timestamp_micros("at").alias("committed_at"), "operation", "added_rows")
         audit.coalesce(1).write.mode("append").parquet(self.audit_root)
         return load_id
 
@@ -133,7 +131,8 @@ class HistoryTable:
             instant = dt.datetime.fromisoformat(instant)
         if instant.tzinfo is None:
             instant = instant.replace(tzinfo=dt.timezone.utc)
-        row = self.loads().where(F.col("committed_at") <= F.lit(instant)).agg(F.max("load_id")).collect()[0]
+        micros = (instant - dt.datetime.fromtimestamp(0, dt.timezone.utc)) // dt.timedelta(microseconds=1)
+        row = self.loads().where(F.unix_micros("committed_at") <= micros).agg(F.max("load_id")).collect()[0]
         if row[0] is None:
             raise UnknownVersionError(f"no load of {self.root} committed at or before {instant}")
         return int(row[0])
