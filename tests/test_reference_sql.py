@@ -50,3 +50,16 @@ def test_conflicting_customer_rows_stop_the_history(spark, data_root):
 def test_adhoc_sql_sees_staging_tables(spark, small_dir):
     got = jobs.warehouse_sql_adhoc(spark, small_dir, "SELECT count(*) AS n FROM stg_branch").first()
     assert got.n == jobs.stg_branch(spark, small_dir, jobs.LAST_DAY).count() > 0
+
+
+def test_version_changes_add_up_to_the_stored_versions(spark, small_dir):
+    rows = jobs.dimension_version_changes(spark, small_dir).collect()
+    assert len(rows) == 18 * 3
+    by = {(r.table_name, str(r.run_date)): r for r in rows}
+    for name in {r.table_name for r in rows}:
+        before = 0
+        for day in (jobs.FIRST_DAY, jobs.EXAMPLE_DAY, jobs.LAST_DAY):
+            row = by[name, day]
+            assert row.closed + row.carried == before
+            before = row.opened + row.closed + row.carried
+            assert before == getattr(jobs, name)(spark, small_dir, day).count()

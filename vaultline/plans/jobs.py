@@ -14,6 +14,7 @@ pass another date to run the same job for it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -372,8 +373,6 @@ def extract_quarantine(spark: SparkSession, data_dir: str, side_root: str | None
     reason, and count them per table, day and reason. The other rows are
     stored as extracts of their own in ``<side_root>/passed``, which a daily load
     can read in place of the raw ones."""
-    from functools import reduce
-
     side_root = side_root or fresh_folder(spark, "quarantine")
     counts = []
     for table in ENTITY_TABLES:
@@ -426,6 +425,20 @@ def channel_daily_volume(spark: SparkSession, data_dir: str, first_day=FEED_STAR
     return reports.channel_daily_volume(rows, stored_warehouse(spark, data_dir, "dim_channel").dimension("dim_channel"))
 
 
+def card_transaction_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily card transaction count and amount per channel label and service type."""
+    return reports.card_transaction_daily_volume(read_extract(spark, data_dir, "card_transactions"))
+
+
+def dimension_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension and extract day: versions opened, closed and carried over,
+    to spot unusual extracts."""
+    wh = stored_warehouse(spark, data_dir, *(d.name for d in DIMENSIONS))
+    versions = [wh.dimension(d.name).select(F.lit(d.name).alias("table_name"), "dtf_start_date", "dtf_end_date")
+                for d in DIMENSIONS]
+    return reports.dimension_version_changes(reduce(DataFrame.unionByName, versions), extract_days(spark, data_dir))
+
+
 def late_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that arrived after their booking day ended."""
     return reports.late_transfers(read_extract(spark, data_dir, "funds_transfers"))

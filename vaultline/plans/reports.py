@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.columns import decode_label
+from vaultline.operators.merge import earliest_by_key
 from vaultline.operators.keys import number_rows
 from vaultline.plans.facts import account_outflow
 from vaultline.session import materialize
+from vaultline.plans.staging import CHANNEL_LABELS, UNKNOWN_CHANNEL
 
 MONEY_SUM = "decimal(30,2)"
 
@@ -30,6 +33,36 @@ def channel_daily_volume(fact_rows: DataFrame, dim_channel: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
 
 
+def card_transaction_daily_volume(card_transactions: DataFrame) -> DataFrame:
+    """Card transactions and amount per day, channel label and service type.
+
+    Each transaction counts once, with the values of its first arrival; missing
+    codes form groups of their own.
+    """
+    first = earliest_by_key(card_transactions.select(
+        "card_transaction_id", "loaded_at", "transaction_date", "card_channel", "card_service_type", "amount"),
+        "card_transaction_id", "loaded_at")
+    label = F.when(F.col("card_channel").isNotNull(), decode_label("card_channel", CHANNEL_LABELS, UNKNOWN_CHANNEL))
+    return first.groupBy(F.to_date("transaction_date").alias("transaction_day"), label.alias("channel_name"),
+                         F.col("card_service_type").alias("service_type")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
+
+
+def dimension_version_changes(versions: DataFrame, days: list) -> DataFrame:
+    """Versions that each day opened, closed and left as they were.
+
+    ``versions`` holds ``table_name`` and the validity dates of every version;
+    each table gets a row for each day, zeros included.
+    """
+    start, end, day = F.col("dtf_start_date"), F.col("dtf_end_date"), F.col("run_date")
+    return (versions.groupBy("table_name", "dtf_start_date", "dtf_end_date").agg(F.count("dtf_start_date").alias("n"))
+            .withColumn("run_date", F.explode(F.array(*(F.lit(d) for d in days))))
+            .groupBy("table_name", "run_date").agg(
+                F.sum(F.when(start == day, F.col("n")).otherwise(0)).alias("opened"),
+                F.sum(F.when(end == day, F.col("n")).otherwise(0)).alias("closed"),
+                F.sum(F.when((start < day) & ~end.eqNullSafe(day), F.col("n")).otherwise(0)).alias("carried")))
+
+
 def late_transfers(transfers: DataFrame) -> DataFrame:
     """Transfers that arrived after their booking day ended, with the delay in days."""
     rows = transfers.select("transaction_id", "loaded_at", "booking_date").distinct()
