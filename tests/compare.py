@@ -6,13 +6,13 @@ from collections import Counter
 
 import duckdb
 
-from vaultline.sources.schemas import EXTRACT_SCHEMAS
+from vaultline.sources.schemas import CODE_LIST_SCHEMAS, EXTRACT_SCHEMAS
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in EXTRACT_SCHEMAS:
+    for table in (*EXTRACT_SCHEMAS, *CODE_LIST_SCHEMAS):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]

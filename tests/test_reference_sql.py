@@ -30,7 +30,7 @@ ODD_SAFE = ["check_unique", "check_not_null", "check_accepted_values", "extract_
             "dim_card_type", "dim_channel", "dim_service_type", "dim_service_name", "dim_service_detail",
             "dim_type_name_channel", "fact_funds_transfer", "fact_security_value",
             "fact_funds_transfer_text_join", "fact_day_rerun", "fact_day_append", "channel_daily_volume",
-            "late_day_rerun"]
+            "late_day_rerun", "account_statement", "customer_product_summary", "transfer_volume_in_vnd"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)

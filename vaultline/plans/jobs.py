@@ -430,6 +430,23 @@ def card_transaction_daily_volume(spark: SparkSession, data_dir: str) -> DataFra
     return reports.card_transaction_daily_volume(read_extract(spark, data_dir, "card_transactions"))
 
 
+def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's successful transfers with a running total per currency."""
+    return reports.account_statement(read_extract(spark, data_dir, "funds_transfers"))
+
+
+def customer_product_summary(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
+    """Number and value of all products that each customer holds on one day."""
+    return reports.customer_product_summary(*(read_snapshot(spark, data_dir, t, run_date) for t in (
+        "customers", "payment_accounts", "deposit_accounts", "cards", "loans", "securities")))
+
+
+def transfer_volume_in_vnd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily transfer volume per currency and status, also in VND at the day's rate."""
+    return reports.transfer_volume_in_vnd(read_extract(spark, data_dir, "funds_transfers"),
+                                          read_extract(spark, data_dir, "currencies"))
+
+
 def dimension_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension and extract day: versions opened, closed and carried over,
     to spot unusual extracts."""
@@ -527,7 +544,6 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_payment_balance(spark, data_dir)
 
 
-
 def _transfer_fact_for(spark: SparkSession, data_dir: str, day) -> DataFrame:
     wh, day = stored_warehouse(spark, data_dir, *PARENTS["fact_funds_transfer"]), as_date(day)
     return facts.fact_funds_transfer(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import decode_label
-from vaultline.operators.merge import earliest_by_key
+from vaultline.operators.merge import earliest_by_key, latest_by_key
 from vaultline.operators.keys import number_rows
 from vaultline.plans.facts import account_outflow
 from vaultline.session import materialize
@@ -147,6 +148,100 @@ def late_day_rerun(spark: SparkSession, fact_rows: DataFrame, table_root: str,
     return rerun.select("dtf_day_id", F.col("rows_before").cast("long"), F.col("rows_after").cast("long"))
 
 
+def account_statement(transfers: DataFrame) -> DataFrame:
+    """Every account's successful transfers in booking order, with a running total per currency.
+
+    Each transfer counts once, with the values of its latest arrival. Entries are
+    sorted over the whole cluster by account and time, so a busy account spans many
+    partitions; each partition then adds what the account had before it.
+    """
+    latest = latest_by_key(transfers.select(
+        "transaction_id", "loaded_at", "booking_date", "ccy", "amount", "status", "from_account", "to_account"),
+        "transaction_id", "loaded_at").where(F.col("status") == "SUCCESS")
+    sides = F.array(
+        F.struct(F.lit(0).alias("side"), F.col("from_account").alias("account_id"), F.col("to_account").alias("counterparty")),
+        F.struct(F.lit(1).alias("side"), F.col("to_account").alias("account_id"), F.col("from_account").alias("counterparty")))
+    entries = latest.select(F.upper("ccy").alias("currency_code"), "transaction_id", "booking_date", "amount",
+                            F.inline(sides)).where(F.col("account_id").isNotNull())
+    signed = F.when(F.col("side") == 0, -F.col("amount")).otherwise(F.col("amount")).cast("decimal(20,2)")
+    account, order = ["account_id", "currency_code"], ["booking_date", "transaction_id", "side"]
+    spread = materialize(entries.withColumn("amount", signed).repartitionByRange(*account, *order)
+                         .withColumn("part", F.spark_partition_id()), "statement")
+
+    # At most one account continues from the partition before, so this has no more rows than there are partitions.
+    before = Window.partitionBy(*account).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (spread.groupBy(*account, "part").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+               .select(F.col("account_id").alias("_account"), F.col("currency_code").alias("_currency"),
+                       F.col("part").alias("_part"), F.sum("n").over(before).alias("n_before"),
+                       F.sum("total").over(before).alias("total_before"))
+               .where(F.col("n_before").isNotNull()))
+    here = Window.partitionBy(*account, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (spread.withColumns({"n": F.row_number().over(here), "total": F.sum("amount").over(here)})
+            .join(F.broadcast(carried), (F.col("part") == F.col("_part")) & (F.col("account_id") == F.col("_account"))
+                  & F.col("currency_code").eqNullSafe(F.col("_currency")), "left")
+            .select(*account, (F.col("n") + F.coalesce("n_before", F.lit(0))).cast("long").alias("entry_no"),
+                    "transaction_id", "booking_date", F.when(F.col("side") == 0, "D").otherwise("C").alias("direction"),
+                    "counterparty", "amount",
+                    (F.col("total") + F.coalesce("total_before", F.lit(0))).cast(MONEY_SUM).alias("running_total")))
+
+
+def customer_product_summary(customers: DataFrame, payments: DataFrame, deposits: DataFrame, cards: DataFrame,
+                             loans: DataFrame, securities: DataFrame) -> DataFrame:
+    """Number and value of the products that each customer of a day holds.
+
+    All tables are that day's snapshots; repeated rows count once. A card belongs
+    to the customer of its payment account. Customers without products have zeros.
+    """
+    payments = payments.distinct()
+    owners = payments.select("account_payment_id", "customer_id")
+    kinds = {
+        "payment": payments.select("customer_id", F.col("account_balance").alias("value")),
+        "deposit": deposits.distinct().select("customer_id", F.col("balance").alias("value")),
+        "card": cards.distinct().join(owners, "account_payment_id").select("customer_id", F.lit(0).cast("decimal(20,2)").alias("value")),
+        "loan": loans.distinct().select("customer_id", F.col("outstanding_balance").alias("value")),
+        "security": securities.distinct().select("customer_id", F.col("market_value").alias("value")),
+    }
+    products = reduce(DataFrame.unionByName, (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()))
+
+    def number(kind: str, name: str) -> Column:
+        return F.count(F.when(F.col("kind") == kind, 1)).alias(name)
+
+    def value(kind: str, name: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("value"))).cast(MONEY_SUM).alias(name)
+
+    held = products.groupBy("customer_id").agg(
+        number("payment", "payment_accounts"), value("payment", "payment_balance"),
+        number("deposit", "deposits"), value("deposit", "deposit_balance"), number("card", "cards"),
+        number("loan", "loans"), value("loan", "loan_outstanding"),
+        number("security", "securities"), value("security", "securities_value"))
+    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    return known.join(held, "customer_id", "left").select("customer_id", *(
+        F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name) for f in held.schema.fields[1:]))
+
+
+def transfer_volume_in_vnd(transfers: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Transfers per booking day, currency and status, with their amount in VND.
+
+    A day's rate is the last one listed up to that day; days before the first list
+    take its rate. Without any rate the amount in VND is NULL.
+    """
+    latest = latest_by_key(transfers.select("transaction_id", "loaded_at", "booking_date", "ccy", "amount", "status"),
+                           "transaction_id", "loaded_at").select(
+        F.to_date("booking_date").alias("booking_day"), F.upper("ccy").alias("currency_code"), "status", "amount")
+    listed = (currencies.where("currency_code is not null and exchange_rate is not null")
+              .select(F.col("currency_code").alias("_currency"), "extract_date", "exchange_rate").distinct())
+    day, wanted = F.col("booking_day"), latest.select("booking_day", "currency_code").distinct()
+    up_to = F.when(F.col("extract_date") <= day, F.col("extract_date"))
+    # 17 digits of rate and 20 of amount leave room for every decimal of their product.
+    rates = (wanted.join(listed, F.col("currency_code") == F.col("_currency")).groupBy("booking_day", "currency_code")
+             .agg(F.coalesce(F.max_by("exchange_rate", up_to), F.min_by("exchange_rate", "extract_date"))
+                  .cast("decimal(17,6)").alias("rate")))
+    return (latest.join(rates, ["booking_day", "currency_code"], "left")
+            .groupBy("booking_day", "currency_code", "status").agg(
+                F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast(MONEY_SUM).alias("amount"),
+                F.sum(F.round(F.col("amount") * F.col("rate"), 2)).cast("decimal(38,2)").alias("amount_vnd")))
+
+
 # An analyst question answered by plain SQL over the finished tables: net
 # payment balance per customer segment and day.
 ADHOC_SEGMENT_BALANCE_SQL = """

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.sources.schemas import EXTRACT_SCHEMAS
+from vaultline.sources.schemas import CODE_LIST_SCHEMAS, EXTRACT_SCHEMAS
 
 
 def as_date(value: str | dt.date) -> dt.date:
@@ -27,7 +27,8 @@ def extract_path(data_dir: str, table: str) -> str:
 
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The whole extract of ``table`` with its declared schema."""
-    return spark.read.schema(EXTRACT_SCHEMAS[table]).parquet(extract_path(data_dir, table))
+    schema = EXTRACT_SCHEMAS[table] if table in EXTRACT_SCHEMAS else CODE_LIST_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(extract_path(data_dir, table))
 
 
 def read_snapshot(spark: SparkSession, data_dir: str, table: str, day) -> DataFrame:

@@ -106,6 +106,24 @@ EXTRACT_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The bank's own code lists, one full list per extract_date. A folder of extracts
+# need not hold them.
+CODE_LIST_SCHEMAS: dict[str, StructType] = {
+    "customer_segments": _schema(("segment_code", TEXT), ("segment_name", TEXT), ("extract_date", DATE)),
+    "currencies": _schema(
+        ("currency_code", TEXT), ("currency_name", TEXT), ("exchange_rate", RATE),
+        ("last_updated", DATE), ("extract_date", DATE),
+    ),
+    "partners": _schema(
+        ("partner_code", TEXT), ("partner_name", TEXT), ("contact_info", TEXT),
+        ("bank_details", TEXT), ("extract_date", DATE),
+    ),
+    "collateral_rights": _schema(
+        ("right_id", TEXT), ("collateral_id", TEXT), ("right_type", TEXT), ("right_holder", TEXT),
+        ("start_date", TS), ("end_date", TS), ("extract_date", DATE),
+    ),
+}
+
 # Tables that hold one full snapshot per extract_date.
 ENTITY_TABLES = [
     "branches", "industries", "customers", "payment_accounts", "deposit_accounts",
