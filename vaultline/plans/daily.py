@@ -119,15 +119,20 @@ class DayInputs:
 
 
 class DailyLoad:
-    """One business day applied to a stored warehouse."""
+    """One business day applied to a stored warehouse.
+
+    With ``code_lists``, segments, currencies, partners and collateral rights come
+    from the bank's own lists in ``data_dir``; otherwise from the codes in use.
+    """
 
     def __init__(self, wh: Warehouse, data_dir: str, day, cvv_salt: str | None = None,
-                 feeds_dir: str | None = None):
+                 feeds_dir: str | None = None, code_lists: bool = False):
         self.wh = wh
         self.spark = wh.spark
         self.day = as_date(day)
         self.inputs = DayInputs(self.spark, data_dir, self.day, feeds_dir)
         self.cvv_salt = cvv_salt
+        self.code_lists = code_lists
         self.written: list[str] = []
         self._outflow: DataFrame | None = None
 
@@ -138,20 +143,19 @@ class DailyLoad:
     # -- staging ---------------------------------------------------------
     def build_staging(self, name: str) -> DataFrame:
         i, d = self.inputs, self.dim
-        ft, ct = i.transfers, i.card_transactions
         builders = {
             "stg_branch": lambda: staging.stg_branch(i.snapshot("branches")),
             "stg_industry": lambda: staging.stg_industry(i.snapshot("industries")),
             "stg_customer_segment": lambda: staging.stg_customer_segment(i.snapshot("customers")),
             "stg_currency": lambda: staging.stg_currency(
-                ft.where(on_day(F.col("booking_date"), self.day))),
+                i.transfers.where(on_day(F.col("booking_date"), self.day))),
             "stg_partner": lambda: staging.stg_partner(i.snapshot("securities")),
             "stg_card_type": lambda: staging.stg_card_type(i.snapshot("cards")),
-            "stg_channel": lambda: staging.stg_channel(ft, ct),
-            "stg_service_type": lambda: staging.stg_service_type(ft, ct),
-            "stg_service_name": lambda: staging.stg_service_name(ft, ct),
-            "stg_service_detail": lambda: staging.stg_service_detail(ft, ct),
-            "stg_type_name_channel": lambda: staging.stg_type_name_channel(ft, ct),
+            "stg_channel": lambda: staging.stg_channel(i.transfers, i.card_transactions),
+            "stg_service_type": lambda: staging.stg_service_type(i.transfers, i.card_transactions),
+            "stg_service_name": lambda: staging.stg_service_name(i.transfers, i.card_transactions),
+            "stg_service_detail": lambda: staging.stg_service_detail(i.transfers, i.card_transactions),
+            "stg_type_name_channel": lambda: staging.stg_type_name_channel(i.transfers, i.card_transactions),
             "stg_customer": lambda: staging.stg_customer(
                 i.snapshot("customers"), d("dim_branch"), d("dim_industry"), d("dim_customer_segment")),
             "stg_security": lambda: staging.stg_security(i.snapshot("securities"), d("dim_partner")),
@@ -166,6 +170,14 @@ class DailyLoad:
             "stg_collateral_right": lambda: staging.stg_collateral_right(
                 i.snapshot("loans"), d("dim_collateral")),
         }
+        if self.code_lists:
+            builders |= {
+                "stg_customer_segment": lambda: staging.listed_codes(i.snapshot("customer_segments"), "segment_code"),
+                "stg_currency": lambda: staging.listed_codes(i.snapshot("currencies"), "currency_code"),
+                "stg_partner": lambda: staging.listed_codes(i.snapshot("partners"), "partner_code"),
+                "stg_collateral_right": lambda: staging.listed_collateral_rights(
+                    i.snapshot("collateral_rights"), d("dim_collateral")),
+            }
         return builders[name]()
 
     def stage(self, name: str) -> DataFrame:
@@ -294,13 +306,14 @@ class DailyLoad:
 
 
 def daily_load(spark: SparkSession, data_dir: str, warehouse_root: str, run_date,
-               cvv_salt: str | None = None, feeds_dir: str | None = None) -> DataFrame:
+               cvv_salt: str | None = None, feeds_dir: str | None = None, code_lists: bool = False) -> DataFrame:
     """Apply ``run_date`` to the warehouse at ``warehouse_root`` and report
     the row count of every dimension and fact after the day. ``feeds_dir`` names
     the folder of the transaction feeds where ``data_dir`` holds entities only,
-    as the rows that passed validation do."""
+    as the rows that passed validation do. ``code_lists`` reads the bank's own
+    segment, currency, partner and collateral-right lists."""
     wh = Warehouse(spark, warehouse_root)
-    return DailyLoad(wh, data_dir, run_date, cvv_salt, feeds_dir).run().report()
+    return DailyLoad(wh, data_dir, run_date, cvv_salt, feeds_dir, code_lists).run().report()
 
 
 def backfill(spark: SparkSession, data_dir: str, warehouse_root: str, days=None,

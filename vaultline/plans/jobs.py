@@ -25,13 +25,13 @@ from vaultline.operators.merge import latest_by_key, merge_upsert
 from vaultline.operators.scd2 import Scd2Spec, apply_day, classify_snapshots, empty_dimension, valid_on
 from vaultline.plans import facts, reports, staging
 from vaultline.plans.daily import FACTS, PARENTS, DailyLoad, backfill, with_parents
-from vaultline.plans.dimensions import DIMENSIONS
+from vaultline.plans.dimensions import BY_NAME, DIMENSIONS
 from vaultline.session import file_signature, fresh_folder, materialize, work_root
 from vaultline.sources.csv_extracts import read_csv_extract, write_csv_extract
 from vaultline.sources.extracts import (
     as_date, extract_days, extract_path, read_extract, read_snapshot,
 )
-from vaultline.sources.schemas import ENTITY_KEYS, ENTITY_TABLES, EXTRACT_SCHEMAS
+from vaultline.sources.schemas import CODE_LIST_SCHEMAS, ENTITY_KEYS, ENTITY_TABLES, EXTRACT_SCHEMAS
 from vaultline.sources.tables import HistoryTable, write_partition
 from vaultline.sources.warehouse import Warehouse
 
@@ -193,6 +193,18 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, data_dir, fresh_folder(spark, "backfill"))
 
 
+def code_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four dimensions of the bank's own code lists over every extract
+    day, with what they are looked up in, and list their versions."""
+    wh = Warehouse(spark, fresh_folder(spark, "code-lists"))
+    names = ("dim_customer_segment", "dim_currency", "dim_partner", "dim_collateral_right")
+    for day in extract_days(spark, data_dir, CODE_LIST_SCHEMAS):
+        DailyLoad(wh, data_dir, day, code_lists=True).run(only=with_parents(names))
+    return reduce(DataFrame.unionByName, (
+        reports.version_fingerprints(wh.dimension(name), BY_NAME[name].spec).select(F.lit(name).alias("table_name"), "*")
+        for name in names))
+
+
 def daily_load_restart(spark: SparkSession, data_dir: str, run_date=LAST_DAY,
                        stop_after: int = 14) -> DataFrame:
     """Interrupt the daily load of ``run_date`` after ``stop_after`` steps,

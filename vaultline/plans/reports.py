@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.columns import decode_label
+from vaultline.functions.columns import decode_label, fingerprint
 from vaultline.operators.merge import earliest_by_key, latest_by_key
 from vaultline.operators.keys import number_rows
+from vaultline.operators.scd2 import Scd2Spec
 from vaultline.plans.facts import account_outflow
 from vaultline.session import materialize
 from vaultline.plans.staging import CHANNEL_LABELS, UNKNOWN_CHANNEL
@@ -64,6 +65,15 @@ def dimension_version_changes(versions: DataFrame, days: list) -> DataFrame:
                 F.sum(F.when((start < day) & ~end.eqNullSafe(day), F.col("n")).otherwise(0)).alias("carried")))
 
 
+def version_fingerprints(dimension: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Every version of a dimension: its keys, the fingerprint of its tracked columns and its validity."""
+    types = {f.name: f.dataType for f in dimension.schema.fields}
+    return dimension.select(
+        F.col(spec.surrogate_key).alias("surrogate_id"), F.col(spec.business_key).cast("string").alias("business_key"),
+        fingerprint(*spec.tracked, dtypes=[types[c] for c in spec.tracked]).alias("record_hash"),
+        "dtf_start_date", "dtf_end_date", "dtf_current_flag")
+
+
 def late_transfers(transfers: DataFrame) -> DataFrame:
     """Transfers that arrived after their booking day ended, with the delay in days."""
     rows = transfers.select("transaction_id", "loaded_at", "booking_date").distinct()

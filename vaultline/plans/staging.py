@@ -112,6 +112,12 @@ def stg_partner(securities: DataFrame) -> DataFrame:
     return _hashed(staged, ["partner_name", "contact_info", "bank_details"])
 
 
+def listed_codes(code_list: DataFrame, key: str) -> DataFrame:
+    """One day's rows of a code list that the bank keeps itself, values as given."""
+    staged = code_list.where(F.col(key).isNotNull()).distinct()
+    return _hashed(staged, [c for c in staged.columns if c != key])
+
+
 def stg_customer(customers: DataFrame, dim_branch: DataFrame, dim_industry: DataFrame,
                  dim_segment: DataFrame) -> DataFrame:
     src = customers.where(F.col("customer_id").isNotNull()).distinct()
@@ -236,17 +242,24 @@ def stg_collateral_right(loans: DataFrame, dim_collateral: DataFrame) -> DataFra
         loans.where(F.col("right_id").isNotNull() & F.col("collateral_id").isNotNull())
         .select("right_id", "collateral_id").distinct()
     )
+    unknown = {"right_type": "string", "right_holder": "string", "start_date": "date", "end_date": "date"}
+    return listed_collateral_rights(
+        pairs.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()}), dim_collateral)
+
+
+def listed_collateral_rights(rights: DataFrame, dim_collateral: DataFrame) -> DataFrame:
+    """Collateral rights with their collateral's current version, NULL if it has none."""
+    rights = rights.where(F.col("right_id").isNotNull()).distinct()
     coll = _current_key(dim_collateral, "collateral_id", "_k_id", "dim_coll_id",
                         F.col("description").alias("_k_desc"),
                         F.col("collateral_type").alias("_k_type"))
-    staged = pairs.join(coll, pairs["collateral_id"] == coll["_k_id"], "left").select(
+    staged = rights.join(coll, rights["collateral_id"] == coll["_k_id"], "left").select(
         "right_id", "collateral_id", "dim_coll_id",
         F.col("_k_desc").alias("description"),
         F.col("_k_type").alias("collateral_type"),
-        F.lit(None).cast("string").alias("right_type"),
-        F.lit(None).cast("string").alias("right_holder"),
-        F.lit(None).cast("date").alias("start_date"),
-        F.lit(None).cast("date").alias("end_date"),
+        "right_type", "right_holder",
+        F.col("start_date").cast("date").alias("start_date"),
+        F.col("end_date").cast("date").alias("end_date"),
     )
     return _hashed(staged, ["collateral_id", "dim_coll_id", "description", "collateral_type",
                             "right_type", "right_holder", "start_date", "end_date"])
