@@ -211,6 +211,18 @@ def test_benchmark_items_are_found_reworded(spark):
     assert {r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()} == set(range(62)) - {5, 9}
 
 
+def test_long_benchmark_items_are_found(spark):
+    draw = random.Random(12)
+    items = [(i, _sentence(draw, words)) for i, words in enumerate((200, 300, 400, 30))]
+    texts = [_sentence(draw, 600) for _ in range(60)]
+    for i, text in items:
+        words = texts[10 * i].split()
+        texts[10 * i] = " ".join([*words[:45 + i], text, *words[45 + i:]])
+    found = decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(10 * i, i, 1.0) for i, _ in items}
+
+
 def test_quality_classifier_on_held_out_rows(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
     got = classifier.score_quality(docs, labels)

@@ -3,8 +3,9 @@
 Texts are cut into passages of 16 words, weighted by TF-IDF over the benchmark's
 words. A randomised SVD of all passages, added up task by task, gives a space of
 few dimensions in which passages about the same thing lie close. Two neighbouring
-passages at a time are compared with every item there by cosine. What comes close
-is then checked in words: the longest common subsequence must hold most of the
+passages at a time are compared there by cosine with every item, and with every
+piece of an item that is longer than they are. What comes close to any piece is
+then checked in words: the longest common subsequence must hold most of the whole
 item, and the item's answer must be there too.
 """
 
@@ -22,11 +23,13 @@ from vaultline.llm.common import keyed_texts, read_table, text_or_empty
 from vaultline.session import materialize
 
 PASSAGE_WORDS = 16
+WINDOW_WORDS = 2 * PASSAGE_WORDS
 RANK = 96
-#: Words in more than this share of the passages say nothing, unless an item has no rarer ones.
+#: Words in more than this share of the passages say nothing, unless a piece has no rarer ones.
 COMMON_SHARE = 0.02
-RAREST_OF_ITEM = 5
-MIN_COSINE = 0.45
+RAREST_OF_PIECE = 5
+#: Of copies with up to three words in ten changed, one in 250 at most lies further off.
+MIN_COSINE = 0.3
 #: Share of an item's words that the common subsequence must hold, and of its answer's.
 MIN_OVERLAP = 0.6
 #: Without a column ``answer``, an item's last words are its answer.
@@ -61,6 +64,13 @@ def number_items(rows: list[tuple[int, str, str | None]]) -> Items:
     return items
 
 
+def pieces(words: list[int]) -> list[list[int]]:
+    """An item in pieces as long as a window; they overlap where it does not divide evenly."""
+    count = -(-len(words) // WINDOW_WORDS)
+    starts = np.linspace(0, max(0, len(words) - WINDOW_WORDS), count).astype(int)
+    return [words[at:at + WINDOW_WORDS] for at in starts.tolist()]
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
@@ -134,9 +144,10 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
 
     counts = _summed(coded, (n_terms + 1,), count)
     passages, seen = max(counts[-1], 1), np.maximum(counts[:-1], 1)
+    parts = [part for words in items.words for part in pieces(words)]
     used = np.append(seen <= COMMON_SHARE * passages, False)
-    for words in items.words:
-        used[sorted(set(words), key=lambda w: (seen[w], w))[:RAREST_OF_ITEM]] = True
+    for words in parts:
+        used[sorted(set(words), key=lambda w: (seen[w], w))[:RAREST_OF_PIECE]] = True
     weight = np.log1p(passages / seen)
     start = np.random.default_rng(0).normal(size=(n_terms, RANK)) * weight[:, None]
 
@@ -147,7 +158,7 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
         total += _sum_cells(sums[cells[order]], terms[order], n_terms) * weight[:, None]
 
     product, own = _summed(coded, (n_terms, RANK), multiply), np.zeros((n_terms, RANK))
-    for words in items.words:
+    for words in parts:
         rare = [w for w in words if used[w]]
         np.add.at(own, rare, start[rare].sum(0) * weight[rare, None])
     product += own * max(1.0, np.linalg.norm(product) / max(np.linalg.norm(own), 1e-9))
@@ -160,31 +171,40 @@ def _matches(items: Items, space: np.ndarray) -> Callable[[Iterator[pa.RecordBat
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
     used = np.append(np.abs(space).sum(1) > 0, False)
-    wanted = unit(np.stack([space[words].sum(0) for words in items.words]))
+    parts = [pieces(words) for words in items.words]
+    wanted = unit(np.stack([space[part].sum(0) for of_item in parts for part in of_item]))
+    item_of = [item for item, of_item in enumerate(parts) for _ in of_item]
+    distinct = [set(words) for words in items.words]
+    reaches = [-(-len(words) // PASSAGE_WORDS) * PASSAGE_WORDS for words in items.words]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             terms, cells, first, codes = _tokens(batch, used)
             sums = _sum_cells(space[terms], cells, first[-1] + 1)
-            row_of = np.repeat(np.arange(len(codes)), np.diff(first))
+            starts, rows_of = first.tolist(), np.repeat(np.arange(len(codes)), np.diff(first)).tolist()
             last = np.isin(np.arange(first[-1]), first[1:] - 1)
             windows = unit(sums[:-1] + np.where(last[:, None], 0, sums[1:]))
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for start in range(0, len(windows), 4096):
                 near = windows[start:start + 4096] @ wanted.T
-                for at, item in zip(*np.nonzero(near >= MIN_COSINE), strict=True):
-                    row, words = int(row_of[start + at]), items.words[item]
-                    if best.get((row, item), (0, 0))[0] == 1:
+                seen, held = None, {}
+                for at, piece in zip(*(x.tolist() for x in np.nonzero(near >= MIN_COSINE)), strict=True):
+                    if at != seen:
+                        seen, held, row = at, {}, rows_of[start + at]
+                        begin, whole = (start + at - starts[row]) * PASSAGE_WORDS, codes[row]
+                    item = item_of[piece]
+                    if (row, item) in best and best[row, item][0] == 1:
                         continue
-                    begin = (start + at - first[row]) * PASSAGE_WORDS
-                    part = codes[row][max(0, begin - len(words)):begin + 2 * PASSAGE_WORDS + len(words)].tolist()
-                    held = set(part)
-                    if sum(word in held for word in words) < MIN_OVERLAP * len(words):
-                        continue  # too few words for any order of them
+                    words, reach = items.words[item], reaches[item]
+                    if reach not in held:  # the words around, shared by items of about this length
+                        held[reach] = set(whole[max(0, begin - reach):begin + WINDOW_WORDS + reach].tolist())
+                    if len(distinct[item] - held[reach]) > (1 - MIN_OVERLAP) * len(words) + 1e-9:
+                        continue  # too many words missing for any order of the others
+                    part = whole[max(0, begin - len(words)):begin + WINDOW_WORDS + len(words)].tolist()
                     share = common_words(words, part) / len(words)
                     answer = items.answers[item]
                     if share >= MIN_OVERLAP and common_words(answer, part) >= MIN_OVERLAP * len(answer):
-                        best[row, item] = max(best.get((row, item), (0, 0)), (share, float(near[at, item])))
+                        best[row, item] = max(best.get((row, item), (0, 0)), (share, float(near[at, piece])))
             rows = pa.array([row for row, _ in best], pa.int64())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(rows), batch.column(1).take(rows),
