@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -223,6 +224,22 @@ def test_long_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(10 * i, i, 1.0) for i, _ in items}
 
 
+def test_copies_of_an_item_leave_its_words_rare():
+    draw = random.Random(13)
+    items = decontamination.number_items([(0, " ".join(f"item{i}" for i in range(18)) + " often", None)])
+    rows = [[-2 - draw.randrange(4096) for _ in range(60)] for _ in range(600)]
+    for i, row in enumerate(rows):
+        row[50] = items.vocabulary[b"often"]
+        if i % 3 == 0:
+            at = draw.randrange(50)
+            row[at:at] = items.words[0]
+    least = np.ones((len(items.vocabulary) + 1, 2, decontamination.MINIMA))
+    codes = pa.array([np.array(row, np.int32).tobytes() for row in rows], pa.binary())
+    decontamination._add_runs(least, pa.RecordBatch.from_arrays([codes] * 3, ["doc_id", "text_key", "codes"]))
+    *words, often, passages = decontamination.distinct_counts(least).min(1)
+    assert max(words) < 0.02 * passages and 300 < often < 1200 and passages > 1200
+
+
 def test_quality_classifier_on_held_out_rows(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
     got = classifier.score_quality(docs, labels)

@@ -11,6 +11,7 @@ item, and the item's answer must be there too.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import keyed_texts, read_table, text_or_empty
+from vaultline.llm.common import keyed_texts, read_table, run_hashes, text_or_empty
 from vaultline.session import materialize
 
 PASSAGE_WORDS = 16
@@ -28,6 +29,12 @@ RANK = 96
 #: Words in more than this share of the passages say nothing, unless a piece has no rarer ones.
 COMMON_SHARE = 0.02
 RAREST_OF_PIECE = 5
+#: A word counts once for each distinct run of so many words that it begins or ends.
+RUN_WORDS = 4
+#: Minima kept for each count of distinct runs; it is then right to about a seventh.
+MINIMA = 48
+#: Words of no item are told apart by so many numbers.
+OTHER_WORDS = 4096
 #: Of copies with up to three words in ten changed, one in 250 at most lies further off.
 MIN_COSINE = 0.3
 #: Share of an item's words that the common subsequence must hold, and of its answer's.
@@ -95,7 +102,7 @@ def _tokens(batch: pa.RecordBatch, used: np.ndarray) -> tuple[np.ndarray, np.nda
     first = np.cumsum([0, *(-(-len(c) // PASSAGE_WORDS) for c in codes)])
     terms, cells = [], []
     for row, start in zip(codes, first, strict=False):
-        at = np.flatnonzero(used[row])  # -1, a word of no item, reads the last entry: unused
+        at = np.flatnonzero(used[np.maximum(row, -1)])  # -1, a word of no item, reads the last entry: unused
         terms.append(row[at])
         cells.append(at // PASSAGE_WORDS + start)
     return np.concatenate(terms), np.concatenate(cells), first, codes
@@ -110,23 +117,54 @@ def _sum_cells(values: np.ndarray, cells: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _summed(coded: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
-    """Adds up one array of a fixed shape over all rows: in each task, then in a few, then here."""
+def _gathered(coded: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None],
+              join: np.ufunc = np.add, empty: float = 0.0) -> np.ndarray:
+    """Joins one array of a fixed shape over all rows: in each task, then in a few, then here."""
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.full(shape, empty)
         for batch in _slices(batches):
             add(total, batch)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
     def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.full(shape, empty)
         for batch in batches:
             for part in batch.column(0):
-                total += np.frombuffer(part.as_py()).reshape(shape)
+                join(total, np.frombuffer(part.as_py()).reshape(shape), out=total)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
     parts = coded.mapInArrow(in_task, "total binary").repartition(8).mapInArrow(together, "total binary").collect()
-    return sum((np.frombuffer(row[0]).reshape(shape) for row in parts), np.zeros(shape))
+    total = np.full(shape, empty)
+    for row in parts:
+        join(total, np.frombuffer(row[0]).reshape(shape), out=total)
+    return total
+
+
+def _add_runs(least: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Enters the runs of words around each item word, and (last) those that begin a passage.
+
+    Equal runs have equal hashes, so what is copied changes nothing, however often.
+    """
+    gap, parts, starts, size = np.full(RUN_WORDS - 1, -1, np.int32), [], [], RUN_WORDS - 1
+    for value in batch.column(2):
+        row = np.frombuffer(value.as_py(), np.int32)
+        parts += [gap, row]
+        starts.append(np.arange(size, size + len(row), PASSAGE_WORDS))
+        size += len(row) + len(gap)
+    words = np.concatenate([*parts, gap])
+    runs = run_hashes(words.astype(np.uint64), RUN_WORDS)
+    at, first = np.flatnonzero(words >= 0), np.concatenate(starts)
+    for side, places in enumerate((at - RUN_WORDS + 1, at)):
+        found = runs[np.append(places, first)]
+        cell = (np.append(words[at], np.full(len(first), len(least) - 1)) * 2 + side) * MINIMA + (found % MINIMA).astype(np.int64)
+        np.minimum.at(least.reshape(-1), cell, (found >> np.uint64(11)) / 2.0 ** 53)
+
+
+def distinct_counts(least: np.ndarray) -> np.ndarray:
+    """How many distinct hashes went into each row of minima, each hash into one of its cells."""
+    load = np.geomspace(1e-4, 1e12, 4000)  # hashes a cell, and the mean minimum that they lead to
+    mean = -np.expm1(-load) / load
+    return least.shape[-1] * np.exp(np.interp(-np.log(least.mean(-1)), -np.log(mean), np.log(load)))
 
 
 def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
@@ -134,15 +172,14 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
 
     The items' own passages are added to the corpus with as much weight as all of
     it, so that every item has a place in the space even if it stands nowhere.
+
+    A word is as common as the distinct runs of words that it ends, or that it
+    begins if these are fewer. An item copied into many documents thus leaves its
+    own words rare, wherever in a passage it begins.
     """
     n_terms = len(items.vocabulary)
 
-    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        terms, cells, first, _ = _tokens(batch, np.append(np.ones(n_terms, bool), False))
-        total[:-1] += np.bincount(np.unique(cells * n_terms + terms) % n_terms, minlength=n_terms)
-        total[-1] += first[-1]
-
-    counts = _summed(coded, (n_terms + 1,), count)
+    counts = distinct_counts(_gathered(coded, (n_terms + 1, 2, MINIMA), _add_runs, np.minimum, 1.0)).min(1)
     passages, seen = max(counts[-1], 1), np.maximum(counts[:-1], 1)
     parts = [part for words in items.words for part in pieces(words)]
     used = np.append(seen <= COMMON_SHARE * passages, False)
@@ -157,7 +194,7 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
         order = np.argsort(terms, kind="stable")
         total += _sum_cells(sums[cells[order]], terms[order], n_terms) * weight[:, None]
 
-    product, own = _summed(coded, (n_terms, RANK), multiply), np.zeros((n_terms, RANK))
+    product, own = _gathered(coded, (n_terms, RANK), multiply), np.zeros((n_terms, RANK))
     for words in parts:
         rare = [w for w in words if used[w]]
         np.add.at(own, rare, start[rare].sum(0) * weight[rare, None])
@@ -234,7 +271,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def code(batches: Iterator[pa.RecordBatch], find=items.vocabulary) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                made = [np.array([find.get(w, -1) for w in text.as_py().lower().encode().split()], np.int32).tobytes()
+                made = [np.array([find[w] if w in find else -2 - zlib.crc32(w) % OTHER_WORDS
+                                  for w in text.as_py().lower().encode().split()], np.int32).tobytes()
                         for text in batch.column(2)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(made, pa.binary())],
                                                  ["doc_id", "text_key", "codes"])
