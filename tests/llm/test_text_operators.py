@@ -257,3 +257,13 @@ def test_quotations_rebuild_conversations(spark):
     assert sorted((r.conversation_id, r.position, r.message_id, r.parent_id, r.text) for r in got) == [
         (1, 0, 1, None, "Shall we meet?\nAt noon."), (1, 1, 3, 1, "Yes, gladly."), (1, 2, 5, 3, "Good."),
         (2, 0, 2, None, "Lunch is ready."), (7, 0, 7, None, "")]
+
+
+def test_shared_lines_do_not_outvote_the_quoted_message(spark):
+    # Invented mail: 3 quotes all of 1, 6 quotes the middle of 4; 2 and 5 share greetings and endings with them.
+    messages = [(1, "Hello\nCan we meet Monday?\nThanks"), (2, "Hello\nLunch is ready\nThanks"),
+                (3, "> Hello\n> Can we meet Monday?\n> Thanks\nYes."),
+                (4, "Dear all\nThe lift is out\nPlease walk\nRegards\nThe office"), (5, "Dear all\nThe lift is out\nPlease walk up\nPlease walk\nRegards"),
+                (6, "> The lift is out\n> Please walk\n> Regards\nAgain?")]
+    got = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: None, 5: None, 6: 4}

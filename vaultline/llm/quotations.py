@@ -1,24 +1,33 @@
 """Conversations rebuilt from the quotations in messages.
 
 Replies repeat what they answer in lines that begin with ``>``, once for each
-level. The lines quoted at the first level are normalised and hashed; so are the
-lines that each message wrote itself. The message that wrote most of the quoted
-lines, latest before the reply, is the one it answers. Messages joined in this way
-make a conversation, told in the order of their ids and without the quotations.
+level. All that a message quotes at the first level is normalised and hashed as one
+passage; so is all that each message wrote itself. The latest earlier message that
+wrote just this passage is the one answered. For partial quotations runs of
+consecutive lines are hashed too, and the longest run found decides, so a greeting
+or a signature that many messages share does not outweigh the rest. Messages joined
+in this way make a conversation, told in the order of their ids and without the
+quotations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import per_row, text_or_empty
+from vaultline.llm.common import per_row, run_hashes, text_or_empty
 from vaultline.llm.components import connected_components
 from vaultline.llm.running import running
 from vaultline.session import materialize
 
+#: Stands for the length of a passage quoted as a whole: more than any run of lines.
+WHOLE = 1 << 30
+
 
 def quote_level(line: str) -> tuple[int, str]:
     """How often a line is quoted, and the line without its marks: ``> > a`` gives (2, 'a')."""
@@ -41,7 +50,25 @@ def parse(text: str) -> tuple[str, list[int], list[int]]:
             own.append(line)
         if level <= 1 and (words := bare.lower().split()):
             hashes[level].append(xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63))
-    return "\n".join(own).strip("\n"), list(dict.fromkeys(hashes[0])), list(dict.fromkeys(hashes[1]))
+    return "\n".join(own).strip("\n"), *hashes
+
+
+def line_runs(lengths: set[int]) -> Callable[[list[int], list[int]], tuple[list[dict], list[dict]]]:
+    """A function from the lines a message wrote and quotes to the runs of either, as ``run`` and ``length``.
+
+    Runs have the given lengths and all powers of two, and there is one of all lines.
+    """
+    def runs(lines: list[int]) -> list[dict]:
+        if not lines:
+            return []
+        hashes = np.array(lines, np.int64).view(np.uint64)
+        wanted = {n for n in lengths if n <= len(lines)} | {1 << i for i in range(len(lines).bit_length())}
+        found = [{"run": run, "length": n} for n in sorted(wanted)
+                 for run in np.unique(run_hashes(hashes, n)).view(np.int64).tolist()]
+        whole = xxhash.xxh64_intdigest(hashes.tobytes(), WHOLE) - (1 << 63)
+        return [*found, {"run": whole, "length": WHOLE}]
+
+    return lambda wrote, quotes: (runs(wrote), runs(quotes))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -58,14 +85,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
               .where("message_id is not null").groupBy("message_id").agg(F.min("text").alias("text")))
     parsed = materialize(unique.mapInArrow(per_row(parse, schema, keep=1),
                                            "message_id long, own string, wrote array<long>, quotes array<long>"), "messages")
-    line = lambda column, source: parsed.select(F.explode(column).alias("line"), "message_id", F.lit(source).cast("long").alias("wrote"))
-    lines = line("wrote", 1).union(line("quotes", 0)).select(
-        "line", "message_id", "wrote", F.when(F.col("wrote") == 1, F.col("message_id")).otherwise(-1).alias("writer"))
-    # The latest writer before each quoting message, found without gathering a line's messages.
-    matches = (running(lines, "line", ["message_id", "wrote"], "writer", "source", largest=True)
+    # Few numbers, whatever the table: how many lines messages quote.
+    lengths = {n for n, in parsed.where("size(quotes) > 0").select(F.size("quotes")).distinct().collect()}
+    run = pa.list_(pa.struct([("run", pa.int64()), ("length", pa.int64())]))
+    runs = materialize(parsed.select("message_id", "wrote", "quotes").mapInArrow(
+        per_row(line_runs(lengths), pa.schema([("message_id", pa.int64()), ("wrote", run), ("quotes", run)]), keep=1),
+        "message_id long, wrote array<struct<run: long, length: long>>, quotes array<struct<run: long, length: long>>"), "runs")
+    side = lambda column, wrote: runs.select("message_id", F.inline(column)).withColumn("wrote", F.lit(wrote).cast("long"))
+    both = side("wrote", 1).union(side("quotes", 0)).withColumn(
+        "writer", F.when(F.col("wrote") == 1, F.col("message_id")).otherwise(-1))
+    # The latest writer before each quoting message, found without gathering a run's messages.
+    matches = (running(both, "run", ["message_id", "wrote"], "writer", "source", largest=True)
                .where("wrote = 0 and source >= 0 and source < message_id"))
-    votes = matches.groupBy("message_id", "source").agg(F.count(F.lit(1)).alias("lines"))
-    parents = materialize(votes.groupBy("message_id").agg(F.max_by("source", F.struct("lines", "source")).alias("parent_id")), "parents")
+    votes = matches.groupBy("message_id", "source", "length").agg(F.count(F.lit(1)).alias("runs"))
+    parents = materialize(votes.groupBy("message_id").agg(F.max_by("source", F.struct("length", "runs", "source")).alias("parent_id")), "parents")
     parts = connected_components(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
     least = parts.groupBy("root").agg(F.min("node").alias("conversation_id"))
     threads = parts.join(least, "root").select(F.col("node").alias("message_id"), "conversation_id")
