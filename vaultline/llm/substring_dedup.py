@@ -1,16 +1,14 @@
-"""Removal of long passages that occur more than once, by suffix trees.
+"""Removal of long passages that occur more than once, by sorted windows of words.
 
-A suffix here is a word position and the words that follow it, up to the length
-of a window, held as a chain of block hashes. Suffixes are dealt out by range in
-the order of these chains: Spark draws the bounds from the data, as prefixes
-just long enough to give groups of about equal, memory-sized parts. Each group
-holds whole subtrees of the suffix tree in depth-first order, so neighbours that
-share the whole chain hang below one deep internal node: a repeated window.
+A window is a fixed number of words from any position on, held as the hashes of its
+two halves. Windows are dealt out by range in the order of these hashes, in parts of
+about equal size, and sorted, so equal windows are neighbours. A longer repeat is a
+row of repeated windows, so one length is enough.
 
-Most suffixes need not travel. The smallest hash of seven consecutive words in a
+Most windows need not travel. The smallest hash of seven consecutive words in a
 window (its anchor) depends on the window's words only, so equal windows have
-equal anchors. Only windows whose anchor occurs twice in the corpus go into the
-tree; about one word in fifteen is an anchor.
+equal anchors. Only windows whose anchor occurs twice in the corpus are sorted;
+about one word in fifteen is an anchor.
 """
 
 from __future__ import annotations
