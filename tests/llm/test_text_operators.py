@@ -249,6 +249,17 @@ def test_quality_classifier_on_held_out_rows(spark, small_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_quality_shows_in_the_choice_of_words(spark):
+    # Made-up documents; all words end alike, and only their beginnings tell good from bad.
+    draw = random.Random(17)
+    kinds = [[f"{start}{i}ing" for i in range(40)] for start in ("mud", "clear")]
+    texts = [(i, " ".join(draw.choices(kinds[i % 2], k=60))) for i in range(600)]
+    got = classifier.score_quality(spark.createDataFrame(texts, "doc_id long, text string"),
+                                   spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, quality int"))
+    rows = got.where("held_out").collect()
+    assert rows and sum((r.score >= 0.7) == (r.doc_id % 2 == 1) for r in rows) >= 0.95 * len(rows)
+
+
 def test_quotations_rebuild_conversations(spark):
     # Invented mail: 3 answers 1, 5 answers 3; 2 is a thread of its own.
     messages = [(1, "Shall we meet?\nAt noon."), (2, "Lunch is ready."), (3, "> Shall we meet?\n> At noon.\nYes, gladly."),

@@ -1,9 +1,9 @@
 """A quality score for documents, learned from labelled ones.
 
-Words are told apart by their last two bytes (an ending such as ``ed``, a comma,
-``**``), so every word of any corpus has a vector. Random indexing builds these
-vectors: each ending has a fixed random index vector, and its word vector is the
-sum of the index vectors of its neighbours over the whole corpus. A document is
+Whole words are hashed into a fixed number of buckets, so every word of any corpus
+has a vector and memory stays bounded. Random indexing builds these vectors: each
+bucket has a fixed random index vector, and its word vector is the sum of the index
+vectors of its neighbours over the whole corpus. A document is
 the mean of its word vectors, the mean product of neighbouring ones (high where
 words repeat) and its length. A network of two layers, written in numpy, scores
 it, and a temperature fitted on rows set aside makes scores read as probabilities.
@@ -20,55 +20,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import keyed_texts, read_table, text_or_empty
+from vaultline.llm.common import keyed_texts, read_table, text_or_empty, word_hashes
 from vaultline.session import materialize
 
 SIZE = 24
-ENDINGS = 1 << 16
+BUCKETS = 1 << 16
 #: At most so many labelled documents are fetched to fit the network.
 TRAINING_ROWS = 20_000
 HIDDEN = 32
 KEEP_FROM = 0.7
 
 
-def endings(text: bytes) -> np.ndarray:
-    """The last two bytes of each word as one number."""
-    data = np.frombuffer(text, np.uint8)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    last = np.flatnonzero(~space & np.append(space[1:], True))
-    second = np.where((last > 0) & ~space[last - 1], data[last - 1], 0) if len(last) else last
-    return data[last].astype(np.int64) + (second.astype(np.int64) << 8)
+def buckets(text: bytes) -> np.ndarray:
+    """The bucket of each word."""
+    return (word_hashes(text.split()) % BUCKETS).astype(np.int64)
 
 
 def index_vectors(seed: int = 0) -> np.ndarray:
-    """A random vector of -1, 0 and 1 for each ending, mostly 0."""
-    draws = np.random.default_rng(seed).random((ENDINGS, SIZE))
+    """A random vector of -1, 0 and 1 for each bucket, mostly 0."""
+    draws = np.random.default_rng(seed).random((BUCKETS, SIZE))
     return (draws < 1 / 6).astype(np.float32) - (draws > 5 / 6)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The random-indexing vector of each ending, of length 1, from all documents.
+    """The random-indexing vector of each bucket, of length 1, from all documents.
 
     Each task adds up whole numbers, so the sums do not depend on their order.
-    What comes back has at most one row for each possible ending.
+    What comes back has at most one row for each possible bucket.
     """
     names = [f"v{i}" for i in range(SIZE)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, total = index_vectors(), np.zeros((SIZE, ENDINGS))
+        index, total = index_vectors(), np.zeros((SIZE, BUCKETS))
 
         def add(pairs: np.ndarray) -> None:
             pair, times = np.unique(pairs, return_counts=True)
-            one, other = np.divmod(pair, ENDINGS)
+            one, other = np.divmod(pair, BUCKETS)
             for i in range(SIZE):
-                total[i] += np.bincount(one, index[other, i] * times, ENDINGS)
-                total[i] += np.bincount(other, index[one, i] * times, ENDINGS)
+                total[i] += np.bincount(one, index[other, i] * times, BUCKETS)
+                total[i] += np.bincount(other, index[one, i] * times, BUCKETS)
 
         held, size = [], 0
         for batch in batches:
             for text in batch.column(0):
-                words = endings(text.as_py())
-                held.append(words[:-1] * ENDINGS + words[1:])
+                words = buckets(text.as_py())
+                held.append(words[:-1] * BUCKETS + words[1:])
                 size += len(words)
                 if size > 2_000_000:
                     add(np.concatenate(held))
@@ -76,19 +72,19 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         if held:
             add(np.concatenate(held))
         seen = np.flatnonzero(np.abs(total).sum(0))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(total[i, seen]) for i in range(SIZE))], ["ending", *names])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(total[i, seen]) for i in range(SIZE))], ["bucket", *names])
 
     texts = docs.select(text_or_empty().cast("binary").alias("text"))
-    sums = (texts.mapInArrow(count, "ending long, " + ", ".join(f"{n} double" for n in names))
-            .groupBy("ending").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
-    vectors = np.zeros((ENDINGS, SIZE), np.float32)
+    sums = (texts.mapInArrow(count, "bucket long, " + ", ".join(f"{n} double" for n in names))
+            .groupBy("bucket").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
+    vectors = np.zeros((BUCKETS, SIZE), np.float32)
     found = sums[names].to_numpy()
-    vectors[sums["ending"].to_numpy(np.int64)] = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+    vectors[sums["bucket"].to_numpy(np.int64)] = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
     return vectors
 
 
 def pool(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """One vector for a document, from the endings of its words."""
+    """One vector for a document, from the buckets of its words."""
     found = np.zeros(2 * SIZE + 1, np.float32)
     if len(words):
         own = vectors[words]
@@ -100,11 +96,11 @@ def pool(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 def features(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
     """``doc_id``, ``text_key`` and ``features`` (array of float) of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast(vectors)  # ENDINGS x SIZE numbers, whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)  # BUCKETS x SIZE numbers, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = np.stack([pool(endings(text.as_py()), shared.value) for text in batch.column(2)])
+            made = np.stack([pool(buckets(text.as_py()), shared.value) for text in batch.column(2)])
             lists = pa.ListArray.from_arrays(np.arange(len(made) + 1, dtype=np.int32) * made.shape[1], made.ravel())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["doc_id", "text_key", "features"])
 
