@@ -79,16 +79,19 @@ def test_phrases_equal_brute_force(docs, monkeypatch, chunk, keys, least, top):
     assert len(found) == len(set(found)) and set(found) == _phrases(least, top)
 
 
-def test_filters_give_back_keys_and_counts():
+@pytest.mark.parametrize("bits", [1, 7, 19, 25, 32])
+def test_filters_give_back_keys_and_counts(bits):
     draw = np.random.default_rng(1)
-    first = draw.integers(0, 1 << 32, 5000, np.uint32, endpoint=False)
-    rest = draw.integers(0, 1 << 63, 5000, np.uint64)
-    for a, b in zip(collocations.restore(*collocations.permute(first, rest)), (first, rest)):
+    first = draw.integers(0, 1 << bits, 5000, np.uint64)
+    rest = draw.integers(0, (1 << 2 * bits) - 1, 5000, np.uint64, endpoint=True)
+    spread = collocations.permute(first, rest, bits)
+    assert int(spread[0].max()) < 1 << bits and int(spread[1].max()) < 1 << 2 * bits
+    for a, b in zip(collocations.restore(*spread, bits), (first, rest)):
         assert (a == b).all()
     keys = collocations.add_up(np.repeat(first, 3), np.repeat(rest, 3), np.tile([1, 254, 10**12], 5000))
-    for a, b in zip(collocations.unpack(collocations.pack(*keys)), keys):
+    for a, b in zip(collocations.unpack(collocations.pack(*keys, bits), bits), keys):
         assert (a == b).all()
-    assert (keys[2] == 10**12 + 255).all()
+    assert keys[2].sum() == 5000 * (10**12 + 255)
 
 
 # -- spelling ------------------------------------------------------------------

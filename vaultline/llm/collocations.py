@@ -1,11 +1,11 @@
 """Phrases of two and three words that belong together, per language.
 
 Counting every pair and triple of words takes most of the work, so they are counted as
-numbers in counting quotient filters. Each frequent word of a language gets an id of
-32 bits, and three ids make a key of 96 bits. A permutation that can be undone spreads
-the keys evenly; their first bits, the quotient, say where in a filter a key belongs, and
-only the remaining bits are stored, all of them, so counts are exact and keys can be
-read back. A filter is sorted, so filters of many parts of the corpus merge into one.
+numbers in counting quotient filters. Each frequent word of a language gets an id with
+as many bits as there are ids, and three ids make a key. A permutation that can be undone
+spreads the keys evenly; their first bits, the quotient, say where in a filter a key
+belongs, and only the remaining bits are stored, all of them, so counts are exact and keys
+can be read back. A filter is sorted, so filters of many parts of the corpus merge into one.
 
 Texts reach the ids without a dictionary that every task holds: each chunk of text is
 first stored with numbers of its own and the list of its words, and that list alone is
@@ -81,15 +81,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def permute(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spreads keys of 96 bits (32 and 64) evenly; ``restore`` undoes it."""
-    rest = rest ^ _mixed(first.astype(np.uint64))
-    return first ^ (_mixed(rest) >> np.uint64(32)).astype(np.uint32), rest
+def permute(first: np.ndarray, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spreads keys evenly; ``restore`` undoes it. ``first`` has ``bits`` bits, ``rest`` twice as many."""
+    rest = rest ^ (_mixed(first) >> np.uint64(64 - 2 * bits))
+    return first ^ (_mixed(rest) >> np.uint64(64 - bits)), rest
 
 
-def restore(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first = first ^ (_mixed(rest) >> np.uint64(32)).astype(np.uint32)
-    return first, rest ^ _mixed(first.astype(np.uint64))
+def restore(first: np.ndarray, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    first = first ^ (_mixed(rest) >> np.uint64(64 - bits))
+    return first, rest ^ (_mixed(first) >> np.uint64(64 - 2 * bits))
 
 
 def add_up(first: np.ndarray, rest: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,66 +106,80 @@ def add_up(first: np.ndarray, rest: np.ndarray, counts: np.ndarray | None = None
     return first[starts], rest[starts], sums.astype(np.int64)
 
 
-def pack(first: np.ndarray, rest: np.ndarray, counts: np.ndarray) -> bytes:
+def _cut(numbers: np.ndarray, size: int) -> bytes:
+    """The lower ``size`` bytes of each number."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]).tobytes()
+
+
+def _joined(data: bytes, at: int, numbers: int, size: int) -> np.ndarray:
+    whole = np.zeros((numbers, 8), np.uint8)
+    whole[:, :size] = np.frombuffer(data, np.uint8, numbers * size, at).reshape(-1, size)
+    return whole.view("<u8").ravel()
+
+
+def _sizes(bits: int) -> tuple[int, int]:
+    """Bytes of a key's first part below its quotient, and of the rest."""
+    return 1 if bits <= 24 else 2, (2 * bits + 7) // 8
+
+
+def pack(first: np.ndarray, rest: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
     """A counting quotient filter of sorted keys.
 
-    The upper 16 bits of a key are its quotient: a filter stores how many keys each
-    quotient has, and of the keys only the other 80 bits. Counts take a byte; those of
+    The upper bits of ``first`` are the quotient: a filter stores how many keys each
+    quotient has, and of the keys only the other bits. Counts take a byte; those of
     255 and more stand in full at the end.
     """
-    quotients = (first >> np.uint32(16)).astype(np.int64)
+    below, after = _sizes(bits)
+    quotients = (first >> np.uint64(8 * below)).astype(np.int64)
     low = int(quotients[0]) if len(quotients) else 0
     runs = np.bincount(quotients - low).astype(np.uint32)
     large = counts[counts >= 255].astype(np.uint64)
-    head = np.array([low, len(runs), len(first), len(large)], np.uint32)
-    return b"".join(x.tobytes() for x in (
-        head, runs, (first & np.uint32(0xFFFF)).astype(np.uint16), rest, np.minimum(counts, 255).astype(np.uint8), large))
+    return b"".join((np.array([low, len(runs), len(first), len(large)], np.uint32).tobytes(), runs.tobytes(),
+                     _cut(first, below), _cut(rest, after), np.minimum(counts, 255).astype(np.uint8).tobytes(), large.tobytes()))
 
 
-def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack(data: bytes, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted keys of a filter and their counts."""
+    below, after = _sizes(bits)
     low, slots, keys, large = map(int, np.frombuffer(data, np.uint32, 4))
-    at = 16
-    parts = []
-    for kind, size in ((np.uint32, slots), (np.uint16, keys), (np.uint64, keys), (np.uint8, keys), (np.uint64, large)):
-        parts.append(np.frombuffer(data, kind, size, at))
-        at += parts[-1].nbytes
-    runs, lower, rest, small, full = parts
-    quotients = np.repeat(np.arange(low, low + slots, dtype=np.uint32), runs)
-    counts = small.astype(np.int64)
-    counts[small == 255] = full.astype(np.int64)
-    return (quotients << np.uint32(16)) | lower, rest, counts
-
-
-def _phrase_keys(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    runs = np.frombuffer(data, np.uint32, slots, 16)
+    at = 16 + 4 * slots
+    first = (np.repeat(np.arange(low, low + slots, dtype=np.uint64), runs) << np.uint64(8 * below)) | _joined(data, at, keys, below)
+    rest = _joined(data, at + keys * below, keys, after)
+    at += keys * (below + after)
+    counts = np.frombuffer(data, np.uint8, keys, at).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data, np.uint64, large, at + keys)
+    return first, rest, counts
+
+
+def _phrase_keys(ids: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all pairs and triples of words that stand together; 0 separates."""
-    wide = ids.astype(np.uint64)
-    pairs = (wide[:-1] << np.uint64(32)) | wide[1:]
+    pairs = (ids[:-1] << np.uint64(bits)) | ids[1:]
     is_pair = (ids[:-1] > 0) & (ids[1:] > 0)
     is_triple = is_pair[:-1] & is_pair[1:]
-    first = np.concatenate([np.zeros(int(is_pair.sum()), np.uint32), ids[:-2][is_triple]])
+    first = np.concatenate([np.zeros(int(is_pair.sum()), np.uint64), ids[:-2][is_triple]])
     return first, np.concatenate([pairs[is_pair], pairs[1:][is_triple]])
 
 
-def _filters(parts: int):
+def _filters(parts: int, bits: int):
     """Turns a chunk and the ids of its frequent words into filters, one for each part of the keys."""
 
     def of_chunk(words: pa.Table, chunk: pa.Table) -> pa.Table:
         found: list[tuple[int, bytes]] = []
         for codes in chunk["codes"]:
             codes = np.frombuffer(codes.as_py(), np.uint32)
-            ids = np.zeros(int(codes.max(initial=0)) + 1, np.uint32)
+            ids = np.zeros(int(codes.max(initial=0)) + 1, np.uint64)
             ids[words["number"].to_numpy()] = words["id"].to_numpy()
-            first, rest, counts = add_up(*permute(*_phrase_keys(ids[codes])))
-            part = (first.astype(np.uint64) * np.uint64(parts)) >> np.uint64(32)
+            first, rest, counts = add_up(*permute(*_phrase_keys(ids[codes], bits), bits))
+            part = (first * np.uint64(parts)) >> np.uint64(bits)
             ends = np.searchsorted(part, np.arange(parts + 1))
-            found += [(i, pack(first[a:b], rest[a:b], counts[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+            found += [(i, pack(first[a:b], rest[a:b], counts[a:b], bits)) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
         return pa.table({"part": pa.array([x[0] for x in found], pa.int32()), "filter": pa.array([x[1] for x in found], pa.binary())})
 
     return of_chunk
 
 
-def _merged(least: int):
+def _merged(least: int, bits: int):
     """Merges the filters of one part of the keys and reads back the frequent phrases."""
 
     def of_part(filters: pa.Table) -> pa.Table:
@@ -175,29 +189,29 @@ def _merged(least: int):
             return add_up(*(np.concatenate(x) for x in zip(*waiting)))
 
         for data in filters["filter"]:
-            waiting.append(unpack(data.as_py()))
+            waiting.append(unpack(data.as_py(), bits))
             size += len(waiting[-1][0])
             if size > 2 * FILTER_KEYS:
                 sums = merge()
                 waiting, size = [sums], 0
         first, rest, counts = merge()
         often = counts >= least
-        first, rest = restore(first[often], rest[often])
-        return pa.table({"w1": first.astype(np.int64), "w2": (rest >> np.uint64(32)).astype(np.int64),
-                         "w3": (rest & np.uint64(0xFFFFFFFF)).astype(np.int64), "a": counts[often]})
+        first, rest = restore(first[often], rest[often], bits)
+        return pa.table({"w1": first.astype(np.int64), "w2": (rest >> np.uint64(bits)).astype(np.int64),
+                         "w3": (rest & np.uint64((1 << bits) - 1)).astype(np.int64), "a": counts[often]})
 
     return of_part
 
 
-def count_phrases(chunks: DataFrame, words: DataFrame, total: int, least: int) -> DataFrame:
+def count_phrases(chunks: DataFrame, words: DataFrame, ids: int, total: int, least: int) -> DataFrame:
     """``w1``, ``w2``, ``w3`` and ``a`` of each pair (``w1`` is 0) and triple of word ids
-    that occurs ``least`` times or more."""
-    parts = total // FILTER_KEYS + 1
+    that occurs ``least`` times or more. The texts have ``total`` words; ids go up to ``ids``."""
+    parts, bits = total // FILTER_KEYS + 1, max(1, ids.bit_length())
     listed = chunks.select("chunk", "lang", F.posexplode("words").alias("at", "word"))
-    ids = listed.join(words, ["lang", "word"]).select(F.col("chunk").alias("of_chunk"), (F.col("at") + 1).alias("number"), "id")
-    filters = ids.groupBy("of_chunk").cogroup(chunks.select("chunk", "codes").groupBy("chunk")).applyInArrow(
-        _filters(parts), "part int, filter binary")
-    return filters.groupBy("part").applyInArrow(_merged(least), "w1 long, w2 long, w3 long, a long")
+    known = listed.join(words, ["lang", "word"]).select(F.col("chunk").alias("of_chunk"), (F.col("at") + 1).alias("number"), "id")
+    filters = known.groupBy("of_chunk").cogroup(chunks.select("chunk", "codes").groupBy("chunk")).applyInArrow(
+        _filters(parts, bits), "part int, filter binary")
+    return filters.groupBy("part").applyInArrow(_merged(least, bits), "w1 long, w2 long, w3 long, a long")
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -218,17 +232,18 @@ def find_collocations(docs: DataFrame, least: int = 10, top: int = 2000, inside_
     phrase. A NULL language is ``und``; NULL and empty texts have no words; repeated
     rows count each time. Only ``lang`` and ``text`` are read.
     """
-    numbered = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                            text_or_empty().cast("binary").alias("text")).mapInArrow(
         _chunks, "lang string, words array<string>, counts array<long>, codes binary")
-    chunks = materialize(numbered.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    chunks = materialize(texts.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
     counts = materialize(
         chunks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("x"))
         .groupBy("lang", F.col("x.words").alias("word")).agg(F.sum("x.counts").alias("f")), "counts")
     totals = counts.groupBy("lang").agg(F.sum("f").alias("n"))
     total = counts.agg(F.sum("f")).first()[0] or 0
-    words = materialize(number_rows(counts.where(F.col("f") >= least), ["lang", "word"], "id").frame, "words")
-    phrases = materialize(count_phrases(chunks, words.select("lang", "word", "id"), total, least), "phrases")
+    numbered = number_rows(counts.where(F.col("f") >= least), ["lang", "word"], "id")
+    words = materialize(numbered.frame, "words")
+    phrases = materialize(count_phrases(chunks, words.select("lang", "word", "id"), numbered.count, total, least), "phrases")
 
     pairs = phrases.where("w1 = 0").select(F.col("w2").alias("p1"), F.col("w3").alias("p2"), F.col("a").alias("pair_f"))
     triples = phrases.where("w1 > 0")
