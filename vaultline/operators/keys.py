@@ -40,16 +40,24 @@ def _order(cols) -> list[Column]:
     return out
 
 
+#: So many rows are numbered in one task, without writing them first.
+ONE_TASK_ROWS = 100_000
+
+
 def number_rows(df: DataFrame, order_by, name: str, start: int = 0,
-                partitions: int | None = None) -> Numbered:
+                partitions: int | None = None, known_rows: int | None = None) -> Numbered:
     """Add column ``name`` numbering rows ``start+1 .. start+n`` in ascending
     order of ``order_by`` (NULLs first, strings in byte order).
 
     Rows that tie on every ordering column get consecutive numbers in an
     unspecified order; pass a unique ordering for a deterministic result.
+    ``known_rows`` is the number of rows, if the caller knows it already.
     """
     spark = df.sparkSession
     order = _order(order_by)
+    if known_rows is not None and known_rows <= ONE_TASK_ROWS:
+        ordered = df.repartition(1).sortWithinPartitions(*order)
+        return Numbered(ordered.withColumn(name, F.monotonically_increasing_id() + F.lit(start + 1).cast("long")), known_rows)
     ranged = (df.repartitionByRange(partitions, *order) if partitions
               else df.repartitionByRange(*order))
     pid = F.spark_partition_id()

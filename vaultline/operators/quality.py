@@ -6,8 +6,8 @@ Checks follow the usual column assertions:
 * ``not_null``        -- rows where the column is NULL;
 * ``accepted_values`` -- rows with a non-NULL value outside the list.
 
-Each check is one aggregation; a suite is the union of its checks, so Spark
-runs it as one job and every table is scanned only for the columns it needs.
+A suite counts the last two kinds in one aggregation per table, and every table is
+scanned only for the columns it needs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,26 +52,39 @@ class Check:
     values: tuple = ()
 
 
-def _failures(df: DataFrame, check: Check) -> DataFrame:
-    c = F.col(check.column)
-    if check.kind == "unique":
-        counted = check_unique(df, check.column).agg(F.sum("occurrences").alias("failures"))
-    elif check.kind == "not_null":
-        counted = df.agg(F.count(F.when(c.isNull(), 1)).alias("failures"))
-    elif check.kind == "accepted_values":
-        counted = df.agg(F.count(F.when(c.isNotNull() & ~c.isin(*check.values), 1)).alias("failures"))
-    else:
-        raise ValueError(f"unknown check {check.kind}")
-    return counted.select(
-        F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name"),
-        F.lit(check.kind).alias("check_name"),
-        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
-    )
+def _count_failures(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """The not-null and accepted-values checks of one table, in one aggregation."""
+    def failed(check: Check) -> Column:
+        c = F.col(check.column)
+        return c.isNull() if check.kind == "not_null" else c.isNotNull() & ~c.isin(*check.values)
+
+    counted = df.agg(*(F.count(F.when(failed(check), 1)).alias(f"_{i}") for i, check in enumerate(checks)))
+    return counted.select(F.inline(F.array(*(
+        F.struct(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name"),
+                 F.col(f"_{i}").alias("failures")) for i, c in enumerate(checks)))))
+
+
+def _count_repeats(df: DataFrame, check: Check) -> DataFrame:
+    return check_unique(df, check.column).agg(F.sum("occurrences").alias("failures")).select(
+        F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name"), F.lit(check.kind).alias("check_name"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"))
 
 
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """One row per check: table_name, column_name, check_name, failures (zeros included)."""
-    return reduce(DataFrame.unionByName, [_failures(tables[c.table], c) for c in checks])
+    """One row per check: table_name, column_name, check_name, failures (zeros included).
+
+    Each table is read once for all its not-null and accepted-values checks, and
+    once for each column that must be unique.
+    """
+    unknown = {c.kind for c in checks} - {"unique", "not_null", "accepted_values"}
+    if unknown:
+        raise ValueError(f"unknown checks {sorted(unknown)}")
+    parts = [_count_repeats(tables[c.table], c) for c in checks if c.kind == "unique"]
+    for name, df in tables.items():
+        counted = [c for c in checks if c.table == name and c.kind != "unique"]
+        if counted:
+            parts.append(_count_failures(df, counted))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -- quarantine of raw extracts --------------------------------------------

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from vaultline.functions.columns import fingerprint
-from vaultline.operators.keys import Numbered, number_rows
+from vaultline.operators.keys import number_rows
 from vaultline.session import materialize
 
 START, END, FLAG = "dtf_start_date", "dtf_end_date", "dtf_current_flag"
@@ -154,27 +154,40 @@ def classify(current: DataFrame, snapshot: DataFrame, spec: Scd2Spec) -> DataFra
 
 @dataclass
 class Scd2Step:
-    """The rows one day writes: closed, carried and opened versions."""
+    """What one day changes: the versions that it closes and those that it opens."""
 
-    changes: DataFrame
+    closed_rows: DataFrame
+    opened_rows: DataFrame
+    closed: int
     opened: int
     max_key: int
-    counts: dict
+
+    def carried(self, current: DataFrame, spec: Scd2Spec) -> DataFrame:
+        """The open versions before the day that it leaves open."""
+        rows = current.where(F.col(FLAG) == "Y").select(*spec.columns)
+        if not self.closed:
+            return rows
+        return rows.join(self.closed_rows.select(spec.surrogate_key), spec.surrogate_key, "left_anti").select(*spec.columns)
 
 
 def apply_day(current: DataFrame, snapshot: DataFrame, spec: Scd2Spec, day,
-              max_key: int) -> Scd2Step:
-    """Versions that day ``day`` produces from the current versions.
+              max_key: int, held: DataFrame | None = None) -> Scd2Step:
+    """Versions that day ``day`` closes and opens.
 
     ``current`` holds the open versions (flag ``'Y'``) of the dimension;
-    ``max_key`` is the highest surrogate key ever issued. The result holds the
-    versions closed on ``day`` (flag ``'N'``), the unchanged open versions and
-    the newly opened ones. Closed history from earlier days is not included.
+    ``max_key`` is the highest surrogate key ever issued. Keys in ``held`` (one column)
+    that the snapshot lacks are not taken as deleted. Only changed rows are
+    written on the way, so a day costs little more than reading its snapshot.
     """
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     bk, sk = spec.business_key, spec.surrogate_key
-    cls = materialize(classify(current, snapshot, spec), "classified")
+    rows = classify(current, snapshot, spec).where((F.col("change_class") != "unchanged") | F.col("_conflict"))
+    if held is not None:
+        keys = held.select(F.col(held.columns[0]).alias("_held")).distinct()
+        rows = (rows.join(keys, rows[bk] == keys["_held"], "left")
+                .where((F.col("change_class") != "deleted") | F.col("_held").isNull()).drop("_held"))
+    cls = materialize(rows, "changed")
     stats = cls.groupBy("change_class").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("_conflict"), F.col(bk))).alias("bad")).collect()
@@ -188,49 +201,41 @@ def apply_day(current: DataFrame, snapshot: DataFrame, spec: Scd2Spec, day,
         *[F.col(f"c_{t}").alias(t) for t in spec.tracked],
         F.col("c__start").alias(START), F.lit(day).alias(END), F.lit("N").alias(FLAG),
     )
-    carried = cls.where(c == "unchanged").select(
-        F.col("c__sk").alias(sk), F.col(bk),
-        *[F.col(f"c_{t}").alias(t) for t in spec.tracked],
-        F.col("c__start").alias(START), F.lit(None).cast("date").alias(END), F.lit("Y").alias(FLAG),
-    )
     to_open = cls.where(c.isin("new", "changed")).select(
         F.col(bk), *[F.col(f"s_{t}").alias(t) for t in spec.tracked]
     )
-    if counts.get("new", 0) + counts.get("changed", 0) == 0:
-        numbered = Numbered(to_open.withColumn(sk, F.lit(None).cast("long")).limit(0), 0)
-    else:
-        numbered = number_rows(to_open, [bk], sk, start=max_key)
+    numbered = number_rows(to_open, [bk], sk, start=max_key, known_rows=counts.get("new", 0) + counts.get("changed", 0))
     opened = numbered.frame.select(
         F.col(sk), F.col(bk), *spec.tracked,
         F.lit(day).alias(START), F.lit(None).cast("date").alias(END), F.lit("Y").alias(FLAG),
     )
-    changes = closed.unionByName(carried).unionByName(opened)
-    return Scd2Step(changes, numbered.count, max_key + numbered.count, counts)
+    return Scd2Step(closed, opened, counts.get("changed", 0) + counts.get("deleted", 0), numbered.count,
+                    max_key + numbered.count)
 
 
 def empty_dimension(spark, spec: Scd2Spec, snapshot_schema: StructType) -> DataFrame:
     return spark.createDataFrame([], dimension_schema(spec, snapshot_schema))
 
 
-def initial_load(snapshot: DataFrame, spec: Scd2Spec, day) -> DataFrame:
-    """First load: every key becomes a current version numbered 1..n in key order."""
-    spark = snapshot.sparkSession
-    empty = empty_dimension(spark, spec, snapshot.select(spec.business_key, *spec.tracked).schema)
-    return apply_day(empty, snapshot, spec, day, 0).changes.select(*spec.columns)
-
-
 def apply_snapshot(previous: DataFrame | None, snapshot: DataFrame, spec: Scd2Spec, day) -> DataFrame:
     """The whole next state of a dimension: earlier closed versions plus the
     versions day ``day`` closes, carries and opens.
 
-    ``previous`` is the dimension before the day, or None for a first load.
+    ``previous`` is the dimension before the day, or None for a first load, in which
+    every key becomes a current version numbered 1..n in key order.
     """
     if previous is None:
-        return initial_load(snapshot, spec, day)
+        previous = empty_dimension(snapshot.sparkSession, spec, snapshot.select(spec.business_key, *spec.tracked).schema)
     max_key = previous.agg(F.coalesce(F.max(spec.surrogate_key), F.lit(0))).collect()[0][0]
-    step = apply_day(previous.where(F.col(FLAG) == "Y"), snapshot, spec, day, int(max_key))
-    history = previous.where(F.col(FLAG) == "N").select(*spec.columns)
-    return history.unionByName(step.changes.select(*spec.columns))
+    current = previous.where(F.col(FLAG) == "Y")
+    step = apply_day(current, snapshot, spec, day, int(max_key))
+    return (previous.where(F.col(FLAG) == "N").select(*spec.columns).unionByName(step.closed_rows)
+            .unionByName(step.carried(current, spec)).unionByName(step.opened_rows))
+
+
+def initial_load(snapshot: DataFrame, spec: Scd2Spec, day) -> DataFrame:
+    """First load: every key becomes a current version numbered 1..n in key order."""
+    return apply_snapshot(None, snapshot, spec, day)
 
 
 def valid_on(dim: DataFrame, day) -> DataFrame:

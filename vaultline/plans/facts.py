@@ -111,17 +111,25 @@ def fact_card_transaction(card_transactions: DataFrame, run_date: dt.date,
     )
 
 
-def account_outflow(transfers: DataFrame) -> DataFrame:
-    """Sum and count of outgoing transfers per sending account, over the
-    whole feed. Partial aggregation before the shuffle keeps a hot account
+def account_outflow(transfers: DataFrame, *by: str) -> DataFrame:
+    """Sum and count of outgoing transfers per sending account (and ``by``), over
+    the whole feed. Partial aggregation before the shuffle keeps a hot account
     (a tenth of all rows) as cheap as any other."""
     return (
         transfers.where(F.col("from_account").isNotNull())
-        .groupBy("from_account")
+        .groupBy(*by, "from_account")
         .agg(F.sum("amount").alias("outflow"), F.count(F.lit(1)).alias("transfers"))
     )
 
 
+def add_outflow(arrived: DataFrame, arrived_by: dt.date | None = None) -> DataFrame:
+    """Totals per account from totals per day of arrival, up to ``arrived_by`` if given."""
+    if arrived_by:
+        arrived = arrived.where(F.col("arrived") <= F.lit(arrived_by))
+    return arrived.groupBy("from_account").agg(
+        F.sum("outflow").cast("decimal(30,2)").alias("outflow"), F.sum("transfers").alias("transfers"))
+
+
 def fact_deposit_balance(deposits: DataFrame, run_date: dt.date, dim_account_deposit: DataFrame,
                          dim_customer: DataFrame, outflow: DataFrame,
                          all_customer_versions: bool = False) -> DataFrame:

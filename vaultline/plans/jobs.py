@@ -22,10 +22,13 @@ from pyspark.sql.types import StructType
 
 from vaultline.operators import quality
 from vaultline.operators.merge import latest_by_key, merge_upsert
-from vaultline.operators.scd2 import Scd2Spec, apply_day, classify_snapshots, empty_dimension, valid_on
+from vaultline.operators.scd2 import Scd2Spec, classify_snapshots, initial_load, valid_on
 from vaultline.plans import facts, reports, staging
-from vaultline.plans.daily import FACTS, PARENTS, DailyLoad, backfill, with_parents
+from vaultline.plans.daily import (
+    FACTS, PARENTS, DailyLoad, apply_snapshot_day, backfill, catch_up, rerun_day, with_parents,
+)
 from vaultline.plans.dimensions import BY_NAME, DIMENSIONS
+from vaultline.plans.reconciliation import reconcile
 from vaultline.session import file_signature, fresh_folder, materialize, work_root
 from vaultline.sources.csv_extracts import read_csv_extract, write_csv_extract
 from vaultline.sources.extracts import (
@@ -41,7 +44,7 @@ LAST_DAY = "2026-03-04"
 FEED_START = "2026-02-23"
 
 # Bumped whenever the stored layout changes, so old folders are not reused.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 _STORED: dict[tuple[str, str], Warehouse] = {}
 
@@ -61,7 +64,7 @@ def stored_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareho
     wh = _warehouse(spark, data_dir)
     needed = with_parents(tables or [*(d.name for d in DIMENSIONS), *FACTS, "check_suite"])
     for day in extract_days(spark, data_dir):
-        if not all(wh.is_committed(name, day) for name in needed):
+        if not all(wh.has(name, day) for name in needed):
             DailyLoad(wh, data_dir, day).run(only=needed)
     return wh
 
@@ -72,7 +75,14 @@ def _staged(name: str):
     def job(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY) -> DataFrame:
         if parents:
             stored_warehouse(spark, data_dir, *parents)
-        return DailyLoad(_warehouse(spark, data_dir.rstrip("/")), data_dir, day).stage(name)
+        wh, day = _warehouse(spark, data_dir.rstrip("/")), as_date(day)
+        if not wh.has(name, day):
+            wh.begin()
+            load = DailyLoad(wh, data_dir, day)
+            load.apply(only=with_parents(parents))
+            load.stage(name)
+            wh.commit(day)
+        return wh.read_day(name, day)
     job.__name__ = name
     job.__doc__ = f"The staged ``{name}`` rows of one extract day."
     return job
@@ -88,7 +98,7 @@ def _dimension(name: str):
 
 def _fact(name: str):
     def job(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
-        return stored_warehouse(spark, data_dir, name).fact(name, as_date(run_date))
+        return stored_warehouse(spark, data_dir, name).read_day(name, as_date(run_date))
     job.__name__ = name
     job.__doc__ = f"The stored ``{name}`` rows of one run date."
     return job
@@ -219,29 +229,73 @@ def daily_load_restart(spark: SparkSession, data_dir: str, run_date=LAST_DAY,
     DailyLoad(Warehouse(spark, root), data_dir, day).run()
     wh = Warehouse(spark, root)
     DailyLoad(wh, data_dir, day).run()
-    rows = [(d.name, wh.dimension_state(d.name, day)[0]) for d in DIMENSIONS]
-    rows += [(f, sum(int(wh.record(f, x)["row_count"]) for x in wh.committed_days(f)))
-             for f in FACTS]
-    return spark.createDataFrame(rows, "table_name string, row_count long")
+    return spark.createDataFrame(list(stored_rows(wh).items()), "table_name string, row_count long")
+
+
+def stored_rows(wh: Warehouse) -> dict[str, int]:
+    """Rows of each whole dimension and fact: all versions, all days."""
+    rows = {d.name: wh.record(d.name, wh.days(d.name)[-1])["row_count"] for d in DIMENSIONS}
+    return rows | {f: sum(wh.record(f, day)["row_count"] for day in wh.days(f)) for f in FACTS}
+
+
+def warehouse_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day as it stood in the evening, then rerun each day's facts with the
+    transactions that came late, and count what changed."""
+    wh, reruns = _reruns(spark, data_dir)
+    return reduce(DataFrame.unionByName, (
+        reports.partition_changes(before[fact], wh.read_day(fact, day)).select(
+            F.lit(day).alias("run_date"), F.lit(fact).alias("table_name"), "*")
+        for day, before in reruns.items() for fact in FACTS))
+
+
+def _reruns(spark: SparkSession, data_dir: str) -> tuple[Warehouse, dict[dt.date, dict[str, DataFrame]]]:
+    """A warehouse with every day loaded and run again, and each day's earlier facts."""
+    wh = Warehouse(spark, fresh_folder(spark, "day-rerun"))
+    days = extract_days(spark, data_dir)
+    for day in days:
+        DailyLoad(wh, data_dir, day, arrived_by=day).run()
+    earlier = {day: {fact: wh.read_day(fact, day) for fact in FACTS} for day in days}
+    for day in days:
+        rerun_day(wh, data_dir, day)
+    return wh, earlier
+
+
+def daily_load_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row count of every stored table at each load and rerun of a business day."""
+    return _reruns(spark, data_dir)[0].history()
+
+
+def missed_day_catch_up(spark: SparkSession, data_dir: str, missed=EXAMPLE_DAY) -> DataFrame:
+    """Load every extract day but one, then the missed one, and report the stored rows
+    of each table before and after."""
+    wh, missed = Warehouse(spark, fresh_folder(spark, "catch-up")), as_date(missed)
+    for day in extract_days(spark, data_dir):
+        if day != missed:
+            DailyLoad(wh, data_dir, day).run()
+    before = stored_rows(wh)
+    catch_up(wh, data_dir, missed)
+    after = stored_rows(wh)
+    return spark.createDataFrame([(t, before[t], after[t]) for t in before], "table_name string, rows_before long, rows_after long")
+
+
+def fact_source_reconciliation(spark: SparkSession, data_dir: str, side_root: str | None = None) -> DataFrame:
+    """For each extract day and fact: how many source rows were loaded, and how many
+    were left out for which reason. The latter are stored under ``side_root``."""
+    wh = stored_warehouse(spark, data_dir, *FACTS)
+    side_root = side_root or fresh_folder(spark, "left-out")
+    return reduce(DataFrame.unionByName, (
+        reconcile(DailyLoad(wh, data_dir, day), side_root) for day in extract_days(spark, data_dir)))
 
 
 # -- generic history law on single tables ----------------------------------------
 def _scd2_over_days(spark: SparkSession, data_dir: str, table: str, spec: Scd2Spec,
                     snapshot_of, days) -> DataFrame:
     wh = Warehouse(spark, fresh_folder(spark, f"scd2-{table}"))
-    name = spec.surrogate_key
     for day in days:
-        snap = snapshot_of(day)
-        base = wh.dimension_base(name, day)
-        if base is None:
-            current, total, max_key = empty_dimension(spark, spec, snap.schema), 0, 0
-        else:
-            current = wh.current(name, base)
-            total, max_key = wh.dimension_state(name, base)
-        step = apply_day(current, snap, spec, day, max_key)
-        wh.write_dimension_day(name, day, step.changes.select(*spec.columns),
-                               total + step.opened, step.max_key)
-    return wh.dimension(name)
+        wh.begin()
+        apply_snapshot_day(wh, spec.surrogate_key, spec, snapshot_of(day), day)
+        wh.commit(day)
+    return wh.dimension(spec.surrogate_key)
 
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,8 +328,7 @@ def scd2_initial(spark: SparkSession, data_dir: str, day=FIRST_DAY) -> DataFrame
         .withColumn("name", F.trim("name"))
         .select(spec.business_key, *spec.tracked)
     )
-    step = apply_day(empty_dimension(spark, spec, snap.schema), snap, spec, as_date(day), 0)
-    return step.changes.select(*spec.columns)
+    return initial_load(snap, spec, day)
 
 
 def scd2_classify(spark: SparkSession, data_dir: str, previous_day=EXAMPLE_DAY,
@@ -377,7 +430,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, data_dir: str, day=LAST_DAY) -> DataFrame:
     """The declared column assertions as recorded by the daily load of ``day``."""
-    return stored_warehouse(spark, data_dir, "check_suite").read_daily("checks", "check_suite", as_date(day))
+    return stored_warehouse(spark, data_dir, "check_suite").read_day("check_suite", as_date(day))
 
 
 def extract_quarantine(spark: SparkSession, data_dir: str, side_root: str | None = None) -> DataFrame:
@@ -502,21 +555,21 @@ def orphan_accounts(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY) -> Data
 def customer_net_balance(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """Per customer: the day's net deposit and payment balances and their sum."""
     wh, day = stored_warehouse(spark, data_dir, "fact_deposit_balance", "fact_payment_balance"), as_date(run_date)
-    return reports.customer_net_balance(wh.fact("fact_deposit_balance", day),
-                                        wh.fact("fact_payment_balance", day))
+    return reports.customer_net_balance(wh.read_day("fact_deposit_balance", day),
+                                        wh.read_day("fact_payment_balance", day))
 
 
 def branch_deposit_totals(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """Deposit accounts and net deposit balance per branch for the run date."""
     wh, day = stored_warehouse(spark, data_dir, "fact_deposit_balance"), as_date(run_date)
-    return reports.branch_deposit_totals(wh.fact("fact_deposit_balance", day),
+    return reports.branch_deposit_totals(wh.read_day("fact_deposit_balance", day),
                                          wh.dimension("dim_account_deposit"))
 
 
 def overdue_exposure_by_branch(spark: SparkSession, data_dir: str, run_date=EXAMPLE_DAY) -> DataFrame:
     """Outstanding balance of overdue loans per branch for the run date."""
     wh, day = stored_warehouse(spark, data_dir, "fact_loan_and_deposit"), as_date(run_date)
-    return reports.overdue_exposure_by_branch(wh.fact("fact_loan_and_deposit", day))
+    return reports.overdue_exposure_by_branch(wh.read_day("fact_loan_and_deposit", day))
 
 
 def transfer_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,8 +598,8 @@ def warehouse_sql_adhoc(spark: SparkSession, data_dir: str,
     """Run analyst SQL over the finished staging (last day), dimension and fact tables."""
     wh = stored_warehouse(spark, data_dir)
     tables = {d.name: wh.dimension(d.name) for d in DIMENSIONS}
-    tables.update({f: wh.fact(f) for f in FACTS})
-    tables.update({d.staging: wh.read_daily("staging", d.staging, wh.committed_days(d.staging)[-1])
+    tables.update({f: wh.read_day(f) for f in FACTS})
+    tables.update({d.staging: wh.read_day(d.staging, wh.days(d.staging)[-1])
                    for d in DIMENSIONS})
     return reports.warehouse_sql(spark, tables, sql)
 

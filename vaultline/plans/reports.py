@@ -271,3 +271,15 @@ def warehouse_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str, *
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql, args=args or None)
+
+
+def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that compares two states of a table as bags of whole rows: ``rows_before``,
+    ``rows_after``, and how many rows only one of them holds (``rows_added``, ``rows_removed``)."""
+    sides = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+    return sides.groupBy(*before.columns).agg(
+        F.count(F.when(F.col("_side") < 0, 1)).alias("old"), F.count(F.when(F.col("_side") > 0, 1)).alias("new")).agg(
+        total("old").alias("rows_before"), total("new").alias("rows_after"),
+        total(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("rows_added"),
+        total(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("rows_removed"))

@@ -146,10 +146,13 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (metadata) through the Hadoop file system."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small text file (metadata) through the Hadoop file system.
+
+    Without ``replace`` an existing file stays as it is and an error is raised.
+    """
     fs, hpath = _hadoop_path(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
