@@ -97,6 +97,15 @@ def prefixed_code(prefix: str, ordinal) -> Column:
     return F.concat(F.lit(prefix), _col(ordinal).cast("string"))
 
 
+def spread_key(key, by) -> Column:
+    """A join key whose NULLs differ from row to row.
+
+    An outer join sends all rows with a NULL key to one task, though they match
+    nothing. Here they get a stand-in made from ``by`` that no real key equals.
+    """
+    return F.coalesce(_col(key), F.concat(F.lit("\0no key "), F.xxhash64(_col(by)).cast("string")))
+
+
 def run_date(value: str | dt.date | None = None) -> Column:
     """The business date of a run: the given date, otherwise today."""
     if value is None:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.functions.columns import net_balance
+from vaultline.functions.columns import net_balance, spread_key
 from vaultline.plans.staging import CARD_PREFIX, FUNDS_PREFIX
 from vaultline.sources.extracts import on_day
 
@@ -191,8 +191,8 @@ def fact_loan_and_deposit(loans: DataFrame, run_date: dt.date, dim_customer: Dat
     br = _current(dim_branch).select(F.col("branch_id").alias("_b_id"), "dim_branch_id", "branch_name")
     joined = (
         src.join(cust, src["customer_id"] == cust["_c_id"], "left")
-        .join(coll, src["collateral_id"] == coll["_k_id"], "left")
-        .join(right, src["right_id"] == right["_r_id"], "left")
+        .join(coll, spread_key(src["collateral_id"], src["loan_id"]) == coll["_k_id"], "left")
+        .join(right, spread_key(src["right_id"], src["loan_id"]) == right["_r_id"], "left")
         .join(ind, src["industry_code"] == ind["_i_id"], "left")
         .join(br, src["opening_branch"] == br["_b_id"], "left")
     )
