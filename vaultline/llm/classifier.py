@@ -194,7 +194,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score below 0.7."""
+    """``docs`` without the documents that score below 0.7.
+
+    NULL and empty texts have a score like any other. Without a good and a bad labelled
+    document there is nothing to learn from, and all documents stay.
+    """
+    if labels.where("quality is not null").select("quality").distinct().count() < 2:
+        return docs
     bad = (score_quality(docs, labels).where(F.col("score") < KEEP_FROM)
            .select(F.col("doc_id").alias("_bad_id"), F.col("text_key").alias("_bad_key")))
     return docs.join(bad, F.col("doc_id").cast("long").eqNullSafe(F.col("_bad_id"))

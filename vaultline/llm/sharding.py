@@ -10,11 +10,12 @@ for each part and node, are put together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm.common import read_table, text_or_empty
 from vaultline.llm.running import running
+from vaultline.operators.keys import number_rows
 from vaultline.session import materialize
 
 DIMENSIONS = ("source", "lang", "n_chars")
@@ -22,12 +23,18 @@ DIMENSIONS = ("source", "lang", "n_chars")
 ROW_BYTES = 8
 
 
-def coordinate(docs: DataFrame, name: str) -> Column:
-    """A column as a number that keeps its order: strings by their first six bytes."""
-    if docs.schema[name].dataType.typeName() == "string":
-        start = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(0.0))
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+def with_coordinate(docs: DataFrame, name: str, axis: str) -> DataFrame:
+    """``docs`` with ``axis``, a number that orders rows as column ``name`` does.
+
+    Strings get their rank among the different values, so it does not matter how
+    far into the text they differ. NULL comes first.
+    """
+    if docs.schema[name].dataType.typeName() != "string":
+        return docs.withColumn(axis, F.coalesce(F.col(name).cast("double"), F.lit(0.0)))
+    values = docs.select(F.col(name).alias("_value")).where("_value is not null").distinct()
+    ranks = number_rows(values, ["_value"], "_rank").frame
+    return (docs.join(ranks, docs[name] == ranks["_value"], "left")
+            .withColumn(axis, F.coalesce(F.col("_rank").cast("double"), F.lit(0.0))).drop("_value", "_rank"))
 
 
 def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None,
@@ -44,10 +51,15 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     """
     used = [name for name in dimensions if name in docs.columns]
     text = text_or_empty().cast("binary")
-    axes = F.array(*(coordinate(docs, name) for name in used), F.crc32(text).cast("double"))
+    # Texts are read once and stay behind; what follows moves only numbers and metadata.
     rows = materialize(docs.select(
         F.lit(0).cast("long").alias("node"), F.col("doc_id").cast("long").alias("doc_id"),
-        (F.length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), axes.alias("axes")), "kd-rows")
+        (F.length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        *(F.col(name).alias(f"_meta{i}") for i, name in enumerate(used))), "kd-metadata")
+    for i in range(len(used)):
+        rows = with_coordinate(rows, f"_meta{i}", f"_axis{i}")
+    axes = F.array(*(F.col(f"_axis{i}") for i in range(len(used))), F.col("text_crc32").cast("double"))
+    rows = materialize(rows.select("node", "doc_id", "size", "text_crc32", axes.alias("axes")), "kd-rows")
     if shards is None:
         total = rows.agg(F.sum("size")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
