@@ -278,3 +278,27 @@ def test_shared_lines_do_not_outvote_the_quoted_message(spark):
                 (6, "> The lift is out\n> Please walk\n> Regards\nAgain?")]
     got = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: None, 5: None, 6: 4}
+
+
+def test_sources_that_differ_late_go_to_different_shards(spark):
+    rows = [(i, "some text", f"https://{'ab'[i % 2]}.example/", "en") for i in range(400)]
+    got = sharding.kd_shards(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), 2).collect()
+    assert all((r.shard == 0) == (r.doc_id % 2 == 0) for r in got) and len(got) == 400
+
+
+def test_nothing_is_dropped_without_labels(spark, docs):
+    for labels in ([], [(1, 1), (2, 1), (3, None)]):
+        assert classifier.keep_good(docs, spark.createDataFrame(labels, "doc_id long, quality int")).count() == docs.count()
+
+
+def test_signatures_never_hide_a_word():
+    draw = np.random.default_rng(2)
+    words, cells = draw.integers(0, 10_000, 3000), draw.integers(0, 40, 3000)
+    signs = decontamination.signatures(words, cells, 40)
+    wide = decontamination._widened(signs, [0, 2])
+    for cell in range(40):
+        for level, reach in enumerate((0, 2)):
+            around = set(words[(cells >= cell - reach) & (cells <= cell + 1 + reach)].tolist())
+            item = [*list(around)[:20], *range(20_000, 20_005)]
+            missing = np.bitwise_count(decontamination.signatures(np.array(item), np.zeros(len(item), int), 1)[0] & ~wide[level, cell]).sum()
+            assert missing <= 5

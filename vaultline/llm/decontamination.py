@@ -43,6 +43,10 @@ MIN_OVERLAP = 0.6
 ANSWER_WORDS = 5
 #: Items compared in one pass over the corpus; more items take more passes.
 BLOCK_ITEMS = 5_000
+#: Arrays that one task adds up, and that reach the program in the end, at most.
+FAN_IN = 16
+#: Bits of the signature that tells which words stand in a passage.
+SIGNATURE_BITS = 256
 #: Rows whose vectors are in memory at a time.
 SLICE_ROWS = 500
 
@@ -133,9 +137,12 @@ def _gathered(coded: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarra
                 join(total, np.frombuffer(part.as_py()).reshape(shape), out=total)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-    parts = coded.mapInArrow(in_task, "total binary").repartition(8).mapInArrow(together, "total binary").collect()
+    parts, tasks = coded.mapInArrow(in_task, "total binary"), coded.rdd.getNumPartitions()
+    while tasks > FAN_IN:  # no task gets more than about so many arrays, however large the corpus
+        tasks = -(-tasks // FAN_IN)
+        parts = parts.repartition(tasks).mapInArrow(together, "total binary")
     total = np.full(shape, empty)
-    for row in parts:
+    for row in parts.collect():
         join(total, np.frombuffer(row[0]).reshape(shape), out=total)
     return total
 
@@ -203,6 +210,27 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
     return (basis * (weight * used[:-1])[:, None]).astype(np.float32)
 
 
+def signatures(words: np.ndarray, cells: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` cells a bit for every word in it; different words may share a bit."""
+    bits = np.zeros((n, SIGNATURE_BITS), np.uint8)
+    bits[cells, words.astype(np.uint32) * np.uint32(2654435761) >> np.uint32(24)] = 1
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _widened(signs: np.ndarray, reaches: list[int]) -> np.ndarray:
+    """The signatures of each window with 0, 1, 2... passages on either side, for each of ``reaches``."""
+    out, wide = [], signs.copy()
+    wide[:-1] |= signs[1:]
+    for reach in range(reaches[-1] + 1):
+        if reach:
+            inner = wide.copy()
+            wide[1:] |= inner[:-1]
+            wide[:-1] |= inner[1:]
+        if reach in reaches:
+            out.append(wide.copy())
+    return np.stack(out)
+
+
 def _matches(items: Items, space: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def unit(x: np.ndarray) -> np.ndarray:
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
@@ -213,6 +241,12 @@ def _matches(items: Items, space: np.ndarray) -> Callable[[Iterator[pa.RecordBat
     item_of = [item for item, of_item in enumerate(parts) for _ in of_item]
     distinct = [set(words) for words in items.words]
     reaches = [-(-len(words) // PASSAGE_WORDS) * PASSAGE_WORDS for words in items.words]
+    levels = sorted({reach // PASSAGE_WORDS for reach in reaches})
+    level_of = np.searchsorted(levels, [reaches[item] // PASSAGE_WORDS for item in item_of])
+    signs_of = signatures(np.concatenate([np.array(words) for words in items.words]),
+                          np.repeat(np.arange(len(items.words)), [len(words) for words in items.words]), len(items.words))[item_of]
+    # So many words of an item may be missing; two missing words may share a bit, never the other way round.
+    spare = np.array([(1 - MIN_OVERLAP) * len(items.words[item]) + 1e-9 for item in item_of])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -221,11 +255,17 @@ def _matches(items: Items, space: np.ndarray) -> Callable[[Iterator[pa.RecordBat
             starts, rows_of = first.tolist(), np.repeat(np.arange(len(codes)), np.diff(first)).tolist()
             last = np.isin(np.arange(first[-1]), first[1:] - 1)
             windows = unit(sums[:-1] + np.where(last[:, None], 0, sums[1:]))
+            known = [np.flatnonzero(row >= 0) for row in codes]
+            around = _widened(signatures(np.concatenate([row[at] for row, at in zip(codes, known)]), np.concatenate(
+                [at // PASSAGE_WORDS + begin for at, begin in zip(known, starts)]), len(windows)), levels) if len(windows) else None
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for start in range(0, len(windows), 4096):
                 near = windows[start:start + 4096] @ wanted.T
                 seen, held = None, {}
-                for at, piece in zip(*(x.tolist() for x in np.nonzero(near >= MIN_COSINE)), strict=True):
+                close, near_to = np.nonzero(near >= MIN_COSINE)
+                missing = np.bitwise_count(signs_of[near_to] & ~around[level_of[near_to], start + close]).sum(1)
+                likely = missing <= spare[near_to]
+                for at, piece in zip(close[likely].tolist(), near_to[likely].tolist(), strict=True):
                     if at != seen:
                         seen, held, row = at, {}, rows_of[start + at]
                         begin, whole = (start + at - starts[row]) * PASSAGE_WORDS, codes[row]
