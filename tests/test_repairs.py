@@ -139,3 +139,25 @@ def test_csv_extracts_keep_every_value(spark, data_root, tmp_path):
         changes = reports.partition_changes(frame, read_extract(spark, f"{tmp_path}/typed", table)).first()
         assert changes.rows_before == changes.rows_after and not changes.rows_added, table
     assert spans_lines(spark, f"{tmp_path}/csv/industries.csv") and not spans_lines(spark, f"{tmp_path}/csv/branches.csv")
+
+
+def test_rows_set_aside_neither_stop_a_day_nor_delete_their_key(spark, small_dir, tmp_path, data_root):
+    # A day 2 made up for the test: one customer has a bad date, one comes in two versions, one is gone.
+    tables = {t: read_extract(spark, f"{data_root}/sf0.001", t) for t in EXTRACT_SCHEMAS}
+    first, second, _ = extract_days(spark, f"{data_root}/sf0.001")
+    day = tables["customers"].where((F.col("extract_date") == F.lit(first)) & F.col("customer_id").isNotNull()).distinct()
+    good = day.where(F.coalesce(F.try_to_date("date_of_birth", "yyyy-MM-dd").isNotNull(), F.lit(False)))
+    bad, twice, gone = [r[0] for r in good.select("customer_id").orderBy("customer_id").limit(3).collect()]
+    c = F.col("customer_id")
+    changed = good.where(c != gone).withColumn("date_of_birth", F.when(c == bad, "1/2/1990").otherwise(F.col("date_of_birth")))
+    changed = changed.unionByName(good.where(c == twice).withColumn("name", F.lit("Somebody Else")))
+    tables["customers"] = good.unionByName(changed.withColumn("extract_date", F.lit(second)))
+    for table, rows in tables.items():
+        upto = rows.where(F.col("extract_date") <= F.lit(second)) if "extract_date" in rows.columns else rows
+        upto.write.parquet(f"{tmp_path}/in/{table}.parquet")
+    report = {(r.run_date, r.table_name): r.row_count for r in jobs.validated_warehouse_load(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert len(report) == 50
+    versions = {}
+    for r in Warehouse(spark, f"{tmp_path}/out/warehouse").dimension("dim_customer").where(c.isin(bad, twice, gone)).collect():
+        versions.setdefault(r.customer_id, []).append(r.dtf_end_date)
+    assert versions == {bad: [None], twice: [None], gone: [second]}

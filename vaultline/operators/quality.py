@@ -99,8 +99,8 @@ def quarantine(df: DataFrame, key: str, day_col: str = "extract_date",
     ``repeated_row``    an exact copy of another row of the same day (one copy passes);
     ``null_key``        the key is NULL;
     ``bad_date``        a text date column holds text that is not a valid date;
-    ``conflicting_key`` another passing row of the day has the same key but
-                        differs in some column (all such rows).
+    ``conflicting_key`` another row of the day has the same key but differs in some
+                        column, whatever else is wrong with it (all such rows).
 
     Copies are collapsed with a grouped count (partial aggregation, so a key or
     row holding a large share of the data is no hot spot); conflicting keys are
@@ -116,7 +116,7 @@ def quarantine(df: DataFrame, key: str, day_col: str = "extract_date",
     early = F.when(k.isNull(), "null_key").when(bad, "bad_date")
     tagged = grouped.withColumn("_early", early)
     keys = (
-        tagged.where(F.col("_early").isNull())
+        tagged.where(k.isNotNull())
         .groupBy(day_col, key).agg(F.count(F.lit(1)).alias("_variants"))
         .where(F.col("_variants") > 1)
         .select(F.col(day_col).alias("_q_day"), F.col(key).alias("_q_key"), F.lit(True).alias("_conflict"))

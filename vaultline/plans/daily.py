@@ -24,9 +24,10 @@ from vaultline.functions.columns import run_date as run_date_of
 from vaultline.operators.quality import Check, run_checks
 from vaultline.operators.scd2 import Scd2Spec, apply_day, empty_dimension
 from vaultline.plans import facts, staging
-from vaultline.plans.dimensions import BY_NAME, DIMENSIONS
+from vaultline.plans.dimensions import BY_NAME, DIMENSIONS, EXTRACT_OF
 from vaultline.sources.extracts import as_date, extract_days, on_day, read_extract, read_snapshot
 from vaultline.session import ScratchRun
+from vaultline.sources.schemas import ENTITY_KEYS
 from vaultline.sources.warehouse import Warehouse
 
 FACTS = [
@@ -147,17 +148,20 @@ class DailyLoad:
 
     With ``code_lists``, segments, currencies, partners and collateral rights come
     from the bank's own lists in ``data_dir``; otherwise from the codes in use.
+    ``held_dir`` holds rows of the extracts that were set aside (``<table>.parquet``). A key
+    that a day has only there is not taken as deleted.
     """
 
     def __init__(self, wh: Warehouse, data_dir: str, day, cvv_salt: str | None = None,
                  feeds_dir: str | None = None, code_lists: bool = False,
-                 arrived_by: dt.date | None = None):
+                 arrived_by: dt.date | None = None, held_dir: str | None = None):
         self.wh = wh
         self.spark = wh.spark
         self.day = as_date(day)
         self.inputs = DayInputs(self.spark, data_dir, self.day, feeds_dir, arrived_by)
         self.cvv_salt = cvv_salt
         self.code_lists = code_lists
+        self.held_dir = held_dir
 
     # -- lookups of dimensions as they stand after this day ------------
     def dim(self, name: str) -> DataFrame:
@@ -261,7 +265,14 @@ class DailyLoad:
     # -- dimensions ------------------------------------------------------
     def update_dimension(self, name: str) -> None:
         dim = BY_NAME[name]
-        apply_snapshot_day(self.wh, name, dim.spec, self.stage(dim.staging), self.day)
+        held = None
+        if self.held_dir and name in EXTRACT_OF:
+            table = EXTRACT_OF[name]
+            key = ENTITY_KEYS[table]
+            # A key with good rows too is judged by those, even where staging leaves them out.
+            held = (read_snapshot(self.spark, self.held_dir, table, self.day).select(key).where(F.col(key).isNotNull()).distinct()
+                    .join(self.inputs.snapshot(table).select(key), key, "left_anti"))
+        apply_snapshot_day(self.wh, name, dim.spec, self.stage(dim.staging), self.day, held)
 
     # -- facts -----------------------------------------------------------
     def build_fact(self, name: str) -> DataFrame:

@@ -70,3 +70,10 @@ DIMENSIONS: list[Dimension] = [
 ]
 
 BY_NAME = {d.name: d for d in DIMENSIONS}
+
+# Dimensions whose business key is the key of one extract.
+EXTRACT_OF = {
+    "dim_branch": "branches", "dim_industry": "industries", "dim_customer": "customers", "dim_security": "securities",
+    "dim_account_deposit": "deposit_accounts", "dim_account_payment": "payment_accounts",
+    "dim_collateral": "collaterals", "dim_card": "cards",
+}

@@ -27,7 +27,7 @@ WITH raw AS (
     FROM numbered
 ), tagged AS (
     SELECT *, CASE WHEN early_reason IS NOT NULL THEN early_reason
-                   WHEN count(*) FILTER (WHERE early_reason IS NULL)
+                   WHEN count(*) FILTER (WHERE copy_no = 1)
                           OVER (PARTITION BY table_name, extract_date, k) > 1 THEN 'conflicting_key' END AS reason
     FROM early
 )

@@ -14,6 +14,7 @@ pass another date to run the same job for it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,9 @@ FIRST_DAY = "2026-03-02"
 LAST_DAY = "2026-03-04"
 FEED_START = "2026-02-23"
 
+# Columns of an extract that hold dates as text.
+TEXT_DATES = {"customers": ("date_of_birth", "id_issue_date", "customer_open_date")}
+
 # Bumped whenever the stored layout changes, so old folders are not reused.
 LAYOUT_VERSION = "v3"
 
@@ -287,6 +291,20 @@ def fact_source_reconciliation(spark: SparkSession, data_dir: str, side_root: st
         reconcile(DailyLoad(wh, data_dir, day), side_root) for day in extract_days(spark, data_dir)))
 
 
+def validated_warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the warehouse from rows that pass validation, and report each day's tables.
+
+    The others are stored with their reason. A bad row thus neither stops a day nor
+    makes its customer or account look deleted.
+    """
+    root = root or fresh_folder(spark, "validated")
+    extract_quarantine(spark, data_dir, root)
+    wh = Warehouse(spark, f"{root}/warehouse")
+    return reduce(DataFrame.unionByName, (
+        DailyLoad(wh, f"{root}/passed", day, feeds_dir=data_dir, held_dir=f"{root}/held").run().report()
+        .select(F.lit(day).alias("run_date"), "*") for day in extract_days(spark, data_dir)))
+
+
 # -- generic history law on single tables ----------------------------------------
 def _scd2_over_days(spark: SparkSession, data_dir: str, table: str, spec: Scd2Spec,
                     snapshot_of, days) -> DataFrame:
@@ -437,26 +455,20 @@ def extract_quarantine(spark: SparkSession, data_dir: str, side_root: str | None
     """Validate every entity extract, store the rows set aside with their
     reason, and count them per table, day and reason. The other rows are
     stored as extracts of their own in ``<side_root>/passed``, which a daily load
-    can read in place of the raw ones."""
+    can read in place of the raw ones, and those set aside in ``<side_root>/held``."""
     side_root = side_root or fresh_folder(spark, "quarantine")
-    counts = []
-    for table in ENTITY_TABLES:
-        date_cols = (("date_of_birth", "id_issue_date", "customer_open_date")
-                     if table == "customers" else ())
+
+    def validate(table: str) -> DataFrame:
         tagged = materialize(quality.quarantine(read_extract(spark, data_dir, table), ENTITY_KEYS[table],
-                                                date_columns=date_cols), "quarantine")
-        cols = EXTRACT_SCHEMAS[table].fieldNames()
-        (tagged.where(F.col("reason").isNotNull())
-         .select(F.lit(table).alias("table_name"), "extract_date", "reason", "copies",
-                 F.to_json(F.struct(*cols)).alias("row"))
-         .write.mode("overwrite").parquet(f"{side_root}/quarantined/table_name={table}"))
-        tagged.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(
-            f"{side_root}/passed/{table}.parquet")
-        counts.append(
-            tagged.where(F.col("reason").isNotNull())
-            .groupBy("extract_date", "reason").agg(F.sum("copies").cast("long").alias("rows"))
-            .select(F.lit(table).alias("table_name"), "extract_date", "reason", "rows"))
-    return reduce(DataFrame.unionByName, counts)
+                                                date_columns=TEXT_DATES.get(table, ())), "quarantine")
+        held = tagged.where(F.col("reason").isNotNull())
+        held.write.parquet(f"{side_root}/held/{table}.parquet")
+        tagged.where(F.col("reason").isNull()).drop("reason", "copies").write.parquet(f"{side_root}/passed/{table}.parquet")
+        return (held.groupBy("extract_date", "reason").agg(F.sum("copies").cast("long").alias("rows"))
+                .select(F.lit(table).alias("table_name"), "extract_date", "reason", "rows"))
+
+    with ThreadPoolExecutor(len(ENTITY_TABLES)) as pool:
+        return reduce(DataFrame.unionByName, list(pool.map(validate, ENTITY_TABLES)))
 
 
 def extract_csv_roundtrip(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY,

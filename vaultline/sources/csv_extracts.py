@@ -33,8 +33,8 @@ _COMMON = {
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV folder at ``path`` (replacing it)."""
-    df.write.mode("overwrite").options(**_COMMON, quoteAll="false", escapeQuotes="true").csv(path)
+    """Write ``df`` as a headed CSV folder at ``path``, which must not exist yet."""
+    df.write.options(**_COMMON, quoteAll="false", escapeQuotes="true").csv(path)
 
 
 def spans_lines(spark: SparkSession, path: str) -> bool:
