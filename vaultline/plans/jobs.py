@@ -524,6 +524,15 @@ def transfer_volume_in_vnd(spark: SparkSession, data_dir: str) -> DataFrame:
                                           read_extract(spark, data_dir, "currencies"))
 
 
+def customer_transfer_volume_as_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily transfer volume by the sender's branch and segment on the booking day, so that
+    later changes do not rewrite past reports."""
+    names = ("dim_account_payment", "dim_account_deposit", "dim_customer")
+    wh = stored_warehouse(spark, data_dir, *names)
+    return reports.customer_transfer_volume(read_extract(spark, data_dir, "funds_transfers"), *map(wh.dimension, names),
+                                            extract_days(spark, data_dir)[0])
+
+
 def dimension_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension and extract day: versions opened, closed and carried over,
     to spot unusual extracts."""

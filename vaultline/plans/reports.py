@@ -283,3 +283,33 @@ def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         total("old").alias("rows_before"), total("new").alias("rows_after"),
         total(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("rows_added"),
         total(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("rows_removed"))
+
+
+def customer_transfer_volume(transfers: DataFrame, dim_account_payment: DataFrame, dim_account_deposit: DataFrame,
+                             dim_customer: DataFrame, first_day: dt.date) -> DataFrame:
+    """Daily successful transfers by the sender's branch and segment as they were on the booking day.
+
+    Each transaction counts once, as it last arrived. Days before ``first_day``, the first
+    in the history, use its versions. Transfers are added up per account and day before
+    any lookup, so a busy account costs no more than others.
+    """
+    latest = latest_by_key(transfers.select("transaction_id", "loaded_at", "booking_date", "status", "ccy", "amount", "from_account"),
+                           "transaction_id", "loaded_at").where(F.col("status") == "SUCCESS")
+    daily = (latest.groupBy(F.to_date("booking_date").alias("booking_day"), "from_account", F.upper("ccy").alias("currency_code"))
+             .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("amount"))
+             .withColumn("_day", F.greatest("booking_day", F.lit(first_day))))
+
+    def as_booked(rows: DataFrame, column: str, versions: DataFrame, key: str, **values: str) -> DataFrame:
+        """``rows`` with columns of the version of ``column`` that was valid on the day."""
+        valid = versions.select(F.col(key).alias("_key"), F.col("dtf_start_date").alias("_from"), F.col("dtf_end_date").alias("_to"),
+                                *(F.col(c).alias(name) for name, c in values.items()))
+        return rows.join(valid, (rows[column] == valid["_key"]) & (rows["_day"] >= valid["_from"])
+                         & (valid["_to"].isNull() | (rows["_day"] < valid["_to"])), "left").drop("_from", "_to")
+
+    sent = as_booked(daily, "from_account", dim_account_payment, "account_payment_id", _payer="customer_id")
+    sent = sent.withColumnRenamed("_key", "_paid_from")
+    sent = as_booked(sent, "from_account", dim_account_deposit, "deposit_id", _saver="customer_id").drop("_key")
+    sent = sent.withColumn("_sender", F.when(F.col("_paid_from").isNotNull(), F.col("_payer")).otherwise(F.col("_saver")))
+    sent = as_booked(sent, "_sender", dim_customer, "customer_id", branch_code="branch_code", segment_code="segment_code")
+    return sent.groupBy("booking_day", "branch_code", "segment_code", "currency_code").agg(
+        F.sum("transfers").alias("transfers"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
