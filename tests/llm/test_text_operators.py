@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from vaultline.llm import (bpe, classifier, decontamination, licenses, line_dedup, quotations, rules, sharding, simhash,
                            substring_dedup)
@@ -280,6 +281,60 @@ def test_shared_lines_do_not_outvote_the_quoted_message(spark):
     assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: None, 5: None, 6: 4}
 
 
+def test_deeper_quotations_join_a_thread_whose_message_is_missing(spark):
+    # Invented mail: 3 answers a message that is not in the table and that quoted all of 1; 2 shares the greeting.
+    messages = [(1, "Hello\nThe pump is broken."), (2, "Hello\nIt rains."),
+                (3, "> > Hello\n> > The pump is broken.\n> Hello\n> We send a plumber.\nHe was here.")]
+    found = quotations.link_quotations(spark.createDataFrame([*messages, (3, messages[2][1])], "message_id long, text string")
+                                       .withColumns({"run": F.lit("x"), "parent_id": F.lit(9), "own": F.lit(None)})).collect()
+    assert {r.message_id: (r.conversation_id, r.parent_id) for r in found} == {1: (1, None), 2: (2, None), 3: (1, 1)} and len(found) == 3
+    assert quotations.link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_sentences_of_any_script_end(spark):
+    texts = ["\u092f\u0939 \u090f\u0915 " * 6 + "\u0935\u093e\u0915\u094d\u092f \u0939\u0948\u0964", "\u0647\u0630\u0627 \u0646\u0635 \u0637\u0648\u064a\u0644 " * 4 + "\u0647\u0646\u0627\u061f",
+             "\u06cc\u06c1 \u0627\u06cc\u06a9 " * 6 + "\u06c1\u06d2\u06d4", "One two three four five six seven eight nine ten without an end"]
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, line string")
+    assert [r[0] for r in lines.orderBy("i").select(rules.failed_line(F.col("line"))).collect()] == [False, False, False, True]
+
+
+def test_prose_may_mention_a_policy(spark):
+    lines = ["Our privacy policy for the Roman archive was written in 1920 by two clerks.", "Read our privacy policy.",
+             "By staying here you accept the use of cookies and all else in our cookie policy."]
+    frame = spark.createDataFrame(list(enumerate(lines)), "i int, line string").orderBy("i")
+    assert [r[0] for r in frame.select(rules.failed_line(F.col("line"))).collect()] == [False, True, True]
+    assert [r[0] for r in frame.select(rules.failed_line(F.col("line"), ["roman archive", "two clerks"])).collect()] == [True, False, False]
+
+
+def test_names_of_licenses_are_not_mended():
+    labels = lambda text, **more: [label for label, *_ in licenses.scan(text.encode(), **more)[2]]
+    assert labels("licensed under CC BY-ND 4.0") == ["cc-by-nd"] and labels("licensed undr CC BY-NC-SA 4.0") == ["cc-by-nc-sa"]
+    assert labels("released under the NIST license") == [] and labels("relased under the MIT licence") == ["mit"]
+    assert labels("free for kitchen use", notices={"free for kitchen user": "kitchen"}) == ["kitchen"]
+
+
+def test_many_notices_in_one_text():
+    # Every repetition has its place, in a time that grows with the text.
+    words, places, notices = licenses.scan(b"Released under the MIT license. " * 5000)
+    assert words == 25_000 and places == [("mit", 5 * i + 3) for i in range(5000)]
+    assert notices == [("mit", 5 * i, 5 * i + 4, 0) for i in range(5000)]
+
+
+def test_frequent_windows_equal_brute_force(spark):
+    # One passage in every second document, over several partitions.
+    passage = "first line\nsecond line\nthird line"
+    texts = [(i, f"own {i}\n{passage}\nend {i}" if i % 2 else f"own {i}\nmore {i}\nend {i}") for i in range(3000)]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string").repartition(5)).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f"own {i}\nend {i}" if i % 2 and i > 1 else text for i, text in texts}
+
+
+def test_long_pieces_are_cheap_and_not_remembered():
+    codec = bpe.Codec(bpe.read_ranks(bpe.default_ranks_path()))
+    for text in ("abcdefgh" * 40_000, "\u6f22\u5b57\u4eee\u540d" * 40_000):
+        assert codec.decode(codec.encode(text)) == text.encode()
+    assert max(map(len, codec.pieces), default=0) < 1000 and max(map(len, codec.chunks), default=0) < 1000
+
+
 def test_sources_that_differ_late_go_to_different_shards(spark):
     rows = [(i, "some text", f"https://{'ab'[i % 2]}.example/", "en") for i in range(400)]
     got = sharding.kd_shards(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), 2).collect()

@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -29,8 +30,11 @@ from vaultline.llm.common import per_row, read_table, text_or_empty
 
 #: The pattern published with the rank files: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Answers of each kind that a Python worker remembers.
-REMEMBERED = 1 << 19
+#: Bytes of answers of each kind that a Python worker remembers, and the longest answer kept.
+REMEMBERED = 80 << 20
+LONGEST_REMEMBERED = 1 << 10
+#: What an entry of a dictionary takes beside its key and value.
+ENTRY = 100
 NEVER = 1 << 40
 
 
@@ -41,15 +45,20 @@ def read_ranks(path: str) -> bytes:
 
 
 class Memory(dict):
-    """Remembers a function's answers; starts anew when it is full."""
+    """Remembers a function's answers, but for long ones; starts anew when it is full."""
 
     def __init__(self, function):
-        self.function = function
+        self.function, self.held = function, 0
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = found = self.function(key)
+        found = self.function(key)
+        size = getsizeof(key) + getsizeof(found)
+        if size <= LONGEST_REMEMBERED:
+            self.held += size + ENTRY
+            if self.held > REMEMBERED:
+                self.clear()
+                self.held = size + ENTRY
+            self[key] = found
         return found
 
 
@@ -62,6 +71,7 @@ class Codec:
         self.texts = {rank: token.decode("latin-1") for rank, token in self.tokens.items()}
         self.ids = {text: rank for rank, text in self.texts.items()}
         self.many = max(self.ids.values()) + 2
+        self.longest = max(map(len, self.ids))
         self.bytes = np.frombuffer(b"".join(self.tokens.values()), np.uint8)
         self.sizes, self.places = np.zeros((2, self.many), np.int64)
         self.sizes[list(self.tokens)] = [len(token) for token in self.tokens.values()]
@@ -120,10 +130,10 @@ class Codec:
         text = piece.encode().decode("latin-1")
         if text in self.ids:
             return self.ids[text].to_bytes(4, "little")
-        fits, many, find, reach = self.fits, self.many, self.ids.get, self.automaton.longest_prefix
+        fits, many, find, reach, longest = self.fits, self.many, self.ids.get, self.automaton.longest_prefix, self.longest
         # An empty token that anything may follow stands before the piece.
         before, ids, starts, dead, at, length = many - 1, [], [], set(), 0, len(text)
-        size = reach(text)
+        size = reach(text[:longest])
         while at < length:
             while size:
                 end = at + size
@@ -132,7 +142,7 @@ class Codec:
                     ids.append(token)
                     starts.append(at)
                     before, at = token, end
-                    size = reach(text[at:])
+                    size = reach(text[at:at + longest])
                     break
                 size -= 1
             else:

@@ -4,13 +4,16 @@ A notice that stands in a text with at most two edits still holds one of its
 three pieces unchanged (pigeonhole). An Aho-Corasick automaton finds the pieces
 of all notices in one pass; around each hit the ``regex`` library then looks for
 the whole notice within the allowed number of edits and tells where it stands.
+Short names that tell licenses apart (``by nc``, ``by nd``) must stand unedited.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -34,21 +37,27 @@ NOTICES = {
     "licensed under cc by 4 0": "cc-by",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under cc by nc 4 0": "cc-by-nc",
+    "licensed under cc by nd 4 0": "cc-by-nd",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
+    "released under the isc license": "isc",
     "redistribution and use in source and binary forms": "bsd",
     "terms of the mozilla public license": "mpl",
 }
 MAX_EDITS = 2
+#: Names that a letter or two turn into another license's name.
+NAMES = frozenset(("mit", "isc", "bsd", "cc", "by", "sa", "nc", "nd"))
 
 #: Every byte that is not part of a word becomes a space, A-Z lower case.
 _TO_WORDS = bytes(c if c in b"0123456789abcdefghijklmnopqrstuvwxyz" or c > 127 else c + 32 if 65 <= c <= 90 else 32
                   for c in range(256))
 
 
-@lru_cache(1)
-def _seeds() -> ahocorasick.Automaton:
+@lru_cache(4)
+def _seeds(notices: tuple[str, ...]) -> ahocorasick.Automaton:
     """The pieces of all notices, each with its notices and places in them."""
     pieces: dict[str, list[tuple[str, int]]] = {}
-    for notice in NOTICES:
+    for notice in notices:
         cuts = [len(notice) * i // (MAX_EDITS + 1) for i in range(MAX_EDITS + 2)]
         for start, end in zip(cuts, cuts[1:]):
             pieces.setdefault(notice[start:end], []).append((notice, end))
@@ -64,10 +73,14 @@ def _pattern(notice: str) -> regex.Pattern:
     return regex.compile(rf"(?b)(?:{regex.escape(notice, literal_spaces=True)}){{e<={MAX_EDITS}}}")
 
 
-def fuzzy_notices(words: str) -> list[tuple[str, int, int, int]]:
+def _names(words: str) -> list[str]:
+    return [word for word in words.split() if word in NAMES]
+
+
+def fuzzy_notices(words: str, notices: Mapping[str, str] = NOTICES) -> list[tuple[str, int, int, int]]:
     """Label, first word, last word and edits of each notice in space-joined words."""
     found = {}
-    for end, uses in _seeds().iter(words):
+    for end, uses in _seeds(tuple(notices)).iter(words):
         for notice, offset in uses:
             start = max(0, end + 1 - offset - MAX_EDITS)
             match = _pattern(notice).search(words, start, end + 1 - offset + len(notice) + MAX_EDITS)
@@ -75,43 +88,56 @@ def fuzzy_notices(words: str) -> list[tuple[str, int, int, int]]:
                 text = match.group()
                 first = match.start() + len(text) - len(text.lstrip())
                 last = match.end() - (len(text) - len(text.rstrip()))
-                found[NOTICES[notice], words.count(" ", 0, first), words.count(" ", 0, last)] = sum(match.fuzzy_counts)
-    kept: list[tuple[str, int, int, int]] = []
+                # Whole words, as an edit may leave out a word's end.
+                whole = words[words.rfind(" ", 0, first) + 1:last] + words[last:last + MAX_EDITS + 1].split(" ")[0]
+                names = _names(notice)
+                if not names or names == _names(whole):
+                    found[notices[notice], first, last] = sum(match.fuzzy_counts)
+    if not found:
+        return []
+    spaces = np.flatnonzero(np.frombuffer(words.encode("utf-32-le"), np.uint32) == 32)
+    kept, taken = [], bytearray(len(spaces) + 1)
     # Notices differ by a few letters, so only the closest is told where several match.
-    for (label, first, last), edits in sorted(found.items(), key=lambda x: (x[1], x[0])):
-        if all(last < a or first > b for _, a, b, _ in kept):
+    for (label, start, end), edits in sorted(found.items(), key=lambda x: (x[1], x[0])):
+        first, last = np.searchsorted(spaces, (start, end)).tolist()
+        if not any(taken[first:last + 1]):
+            taken[first:last + 1] = b"\1" * (last + 1 - first)
             kept.append((label, first, last, edits))
     return sorted(kept)
 
 
-def scan(text: bytes) -> tuple[int, list[tuple[str, int]], list[tuple[str, int, int, int]]]:
+def scan(text: bytes, notices: Mapping[str, str] = NOTICES) -> tuple[int, list[tuple[str, int]], list[tuple[str, int, int, int]]]:
     """Number of words, the places of exact phrases, and the fuzzy notices of a text."""
     words = text.translate(_TO_WORDS).split()
     joined = b" " + b" ".join(words) + b" "
     places = []
     for phrase, label in PHRASES.items():
         sought = f" {phrase} ".encode()
-        at = joined.find(sought)
+        at, counted, word = joined.find(sought), 0, 0
         while at >= 0:
-            places.append((label, joined.count(b" ", 0, at)))
-            at = joined.find(sought, at + 1)
-    return len(words), places, fuzzy_notices(joined[1:-1].decode("utf-8", "replace"))
+            word += joined.count(b" ", counted, at)
+            places.append((label, word))
+            at, counted = joined.find(sought, at + 1), at
+    return len(words), places, fuzzy_notices(joined[1:-1].decode("utf-8", "replace"), notices)
 
 
-def find_notices(docs: DataFrame) -> DataFrame:
+def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """``doc_id``, ``n_words``, ``phrases`` and ``notices`` of each document.
 
     ``phrases`` holds label and first word (from 0) of each place where an exact
     phrase stands; ``notices`` holds label, first word, last word and edits of
     each notice found by fuzzy search. Words are runs of digits, letters in lower
-    case and characters beyond ASCII. A NULL text is empty and has neither.
+    case and characters beyond ASCII. A NULL text is empty and has neither. Repeated
+    rows each get their result. The argument ``notices`` maps each notice sought, as
+    such words joined by spaces, to its label.
     """
+    sought = dict(notices)
     phrases = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))
-    notices = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()),
+    found = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()),
                                   ("last_word", pa.int64()), ("edits", pa.int32())]))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("phrases", phrases), ("notices", notices)])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("phrases", phrases), ("notices", found)])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text")).mapInArrow(
-        per_row(scan, schema, keep=1),
+        per_row(lambda text: scan(text, sought), schema, keep=1),
         "doc_id long, n_words long, phrases array<struct<label: string, word: long>>, "
         "notices array<struct<label: string, first_word: long, last_word: long, edits: int>>")
 

@@ -18,6 +18,8 @@ from vaultline.llm.common import keyed_texts, per_row, read_table, same_row, tex
 from vaultline.session import materialize
 
 WINDOW_LINES = 3
+#: A window that makes up more than one in so many of all windows is frequent.
+FREQUENT_MARKS = 1000
 
 
 def line_windows(text: str, lines: int = WINDOW_LINES) -> list[tuple[int, int, bytes]]:
@@ -49,6 +51,18 @@ def cut_lines(text: str, firsts: list[int] | None, lasts: list[int] | None) -> t
     return "\n".join(kept), len(lines) - len(kept)
 
 
+def join_marks(windows: DataFrame, marks: DataFrame, often: int) -> DataFrame:
+    """``windows`` with what ``marks`` knows of their mark; windows of other marks go.
+
+    Marks found more than ``often`` times are sent to the windows, so that those stay
+    where they are and do not meet in one task. With ``often`` as a share of all
+    windows there are fewer than FREQUENT_MARKS such marks.
+    """
+    frequent = F.broadcast(marks.where(F.col("times") > often))
+    rare = windows.join(frequent.select("mark"), "mark", "left_anti").join(marks.where(F.col("times") <= often), "mark")
+    return windows.join(frequent, "mark").unionByName(rare)
+
+
 def repeated_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
     """``doc_id``, ``text_key``, ``firsts`` and ``lasts``: the windows of each
     document that stand elsewhere earlier."""
@@ -67,11 +81,12 @@ def repeated_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
     windows = materialize(keyed_texts(docs).mapInArrow(
         run, "doc_id long, text_key long, first int, last int, mark binary"), "line-windows")
     # Only windows found twice go on, so the ordering below works on few rows.
-    twice = windows.groupBy("mark").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("mark")
-    met = materialize(windows.join(twice, "mark"), "repeated-windows")
+    twice = materialize(windows.groupBy("mark").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "marks")
+    often = windows.count() // FREQUENT_MARKS
+    met = materialize(join_marks(windows, twice, often), "repeated-windows")
     place = F.struct("doc_id", "text_key", "first")
-    earliest = met.groupBy("mark").agg(F.min(place).alias("earliest"))
-    return (met.join(earliest, "mark").where(place != F.col("earliest"))
+    earliest = materialize(met.groupBy("mark", "times").agg(F.min(place).alias("earliest")), "earliest-windows")
+    return (join_marks(met.drop("times"), earliest, often).where(place != F.col("earliest"))
             .groupBy("doc_id", "text_key")
             .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
             .select("doc_id", "text_key", F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts")))

@@ -1,11 +1,13 @@
 """Conversations rebuilt from the quotations in messages.
 
 Replies repeat what they answer in lines that begin with ``>``, once for each
-level. All that a message quotes at the first level is normalised and hashed as one
+level. All that a message quotes at one level is normalised and hashed as one
 passage; so is all that each message wrote itself. The latest earlier message that
 wrote just this passage is the one answered. For partial quotations runs of
 consecutive lines are hashed too, and the longest run found decides, so a greeting
-or a signature that many messages share does not outweigh the rest. Messages joined
+or a signature that many messages share does not outweigh the rest. Deeper levels
+tell what was answered before; they decide where the message quoted at the first
+level is missing, so a thread holds together without it. Messages joined
 in this way make a conversation, told in the order of their ids and without the
 quotations.
 """
@@ -37,38 +39,41 @@ def quote_level(line: str) -> tuple[int, str]:
     return level, rest if level else line
 
 
-def parse(text: str) -> tuple[str, list[int], list[int]]:
-    """A message's own text, the hashes of its own lines and of those it quotes at the first level.
+def parse(text: str) -> tuple[str, list[int], list[list[int]]]:
+    """A message's own text, the hashes of its own lines and of those it quotes, level by level.
 
     Lines are compared in lower case with single spaces; lines without a word are
     not compared.
     """
-    own, hashes = [], ([], [])
+    own, levels = [], {0: []}
     for line in text.split("\n"):
         level, bare = quote_level(line)
         if level == 0:
             own.append(line)
-        if level <= 1 and (words := bare.lower().split()):
-            hashes[level].append(xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63))
-    return "\n".join(own).strip("\n"), *hashes
+        if words := bare.lower().split():
+            levels.setdefault(level, []).append(xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63))
+    wrote = levels.pop(0)
+    return "\n".join(own).strip("\n"), wrote, [levels[level] for level in sorted(levels)]
 
 
-def line_runs(lengths: set[int]) -> Callable[[list[int], list[int]], tuple[list[dict], list[dict]]]:
-    """A function from the lines a message wrote and quotes to the runs of either, as ``run`` and ``length``.
+def line_runs(lengths: set[int]) -> Callable[[list[int], list[list[int]]], tuple[list[dict], list[dict]]]:
+    """A function from the lines a message wrote and quotes to the runs of either.
 
     Runs have the given lengths and all powers of two, and there is one of all lines.
+    Each has ``run``, ``length``, ``level`` and ``most``: whether it makes up more than half
+    of the level's lines.
     """
-    def runs(lines: list[int]) -> list[dict]:
+    def runs(lines: list[int], level: int) -> list[dict]:
         if not lines:
             return []
         hashes = np.array(lines, np.int64).view(np.uint64)
         wanted = {n for n in lengths if n <= len(lines)} | {1 << i for i in range(len(lines).bit_length())}
-        found = [{"run": run, "length": n} for n in sorted(wanted)
+        found = [{"run": run, "length": n, "level": level, "most": 2 * n > len(lines)} for n in sorted(wanted)
                  for run in np.unique(run_hashes(hashes, n)).view(np.int64).tolist()]
         whole = xxhash.xxh64_intdigest(hashes.tobytes(), WHOLE) - (1 << 63)
-        return [*found, {"run": whole, "length": WHOLE}]
+        return [*found, {"run": whole, "length": WHOLE, "level": level, "most": True}]
 
-    return lambda wrote, quotes: (runs(wrote), runs(quotes))
+    return lambda wrote, quotes: (runs(wrote, 0), [run for level, lines in enumerate(quotes, 1) for run in runs(lines, level)])
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -80,25 +85,29 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     in time) and ``text``. A NULL text is empty; rows without an id are left out;
     a repeated id counts once, with its first text in order.
     """
-    schema = pa.schema([("message_id", pa.int64()), ("own", pa.string()), ("wrote", pa.list_(pa.int64())), ("quotes", pa.list_(pa.int64()))])
+    schema = pa.schema([("message_id", pa.int64()), ("own", pa.string()), ("wrote", pa.list_(pa.int64())),
+                        ("quotes", pa.list_(pa.list_(pa.int64())))])
     unique = (messages.select(F.col("message_id").cast("long").alias("message_id"), text_or_empty().alias("text"))
               .where("message_id is not null").groupBy("message_id").agg(F.min("text").alias("text")))
     parsed = materialize(unique.mapInArrow(per_row(parse, schema, keep=1),
-                                           "message_id long, own string, wrote array<long>, quotes array<long>"), "messages")
+                                           "message_id long, own string, wrote array<long>, quotes array<array<long>>"), "messages")
     # Few numbers, whatever the table: how many lines messages quote.
-    lengths = {n for n, in parsed.where("size(quotes) > 0").select(F.size("quotes")).distinct().collect()}
-    run = pa.list_(pa.struct([("run", pa.int64()), ("length", pa.int64())]))
+    lengths = {n for n, in parsed.select(F.explode("quotes").alias("lines")).select(F.size("lines")).distinct().collect()}
+    run = pa.list_(pa.struct([("run", pa.int64()), ("length", pa.int64()), ("level", pa.int32()), ("most", pa.bool_())]))
+    kind = "array<struct<run: long, length: long, level: int, most: boolean>>"
     runs = materialize(parsed.select("message_id", "wrote", "quotes").mapInArrow(
         per_row(line_runs(lengths), pa.schema([("message_id", pa.int64()), ("wrote", run), ("quotes", run)]), keep=1),
-        "message_id long, wrote array<struct<run: long, length: long>>, quotes array<struct<run: long, length: long>>"), "runs")
+        f"message_id long, wrote {kind}, quotes {kind}"), "runs")
     side = lambda column, wrote: runs.select("message_id", F.inline(column)).withColumn("wrote", F.lit(wrote).cast("long"))
     both = side("wrote", 1).union(side("quotes", 0)).withColumn(
         "writer", F.when(F.col("wrote") == 1, F.col("message_id")).otherwise(-1))
     # The latest writer before each quoting message, found without gathering a run's messages.
     matches = (running(both, "run", ["message_id", "wrote"], "writer", "source", largest=True)
                .where("wrote = 0 and source >= 0 and source < message_id"))
-    votes = matches.groupBy("message_id", "source", "length").agg(F.count(F.lit(1)).alias("runs"))
-    parents = materialize(votes.groupBy("message_id").agg(F.max_by("source", F.struct("length", "runs", "source")).alias("parent_id")), "parents")
+    votes = matches.groupBy("message_id", "source", "length", "level", "most").agg(F.count(F.lit(1)).alias("runs"))
+    # The first level of which more than half is found; where there is none, the longest run of any.
+    best = F.struct("most", F.when(F.col("most"), -F.col("level")), "length", "runs", -F.col("level"), "source")
+    parents = materialize(votes.groupBy("message_id").agg(F.max_by("source", best).alias("parent_id")), "parents")
     parts = connected_components(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
     least = parts.groupBy("root").agg(F.min("node").alias("conversation_id"))
     threads = parts.join(least, "root").select(F.col("node").alias("message_id"), "conversation_id")

@@ -7,8 +7,9 @@ loses too much of its text this way, or when it is very short or repeats itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,18 @@ MAX_LOST_PERCENT = 50
 SENTENCE_WORDS = 10
 #: Navigation: this share of a line's words are separators between links.
 SEPARATORS_PERCENT = 20
-#: Phrases of cookie notices, menus and page footers.
+#: Marks that end sentences (or clauses, before a list), by script, as a regular expression's character class.
+SENTENCE_ENDS = (r".!?:;\u2026\u203c\u203d\u2047-\u2049"  # Latin, Greek, Cyrillic, Hebrew
+                 r"\u3002\uff01\uff0e\uff1a\uff1b\uff1f\uff61"  # Chinese, Japanese
+                 r"\u061b\u061f\u06d4\u0700-\u0702"  # Arabic, Urdu, Syriac
+                 r"\u0964\u0965"  # Devanagari and other scripts of India
+                 r"\u0589\u0f0d\u0f0e\u104a\u104b\u1362\u1367\u1368\u17d4\u17d5\u1803\u1809")  # Armenian, Tibetan, Burmese, Ethiopic, Khmer, Mongolian
+#: Phrases of cookie notices, menus and page footers, in lower case.
 BOILERPLATE = ("javascript", "lorem ipsum", "cookie policy", "use of cookies", "privacy policy", "terms of use",
                "terms of service", "all rights reserved")
+#: One such phrase condemns a line of up to so many words, two a line twice as long:
+#: prose may mention a privacy policy.
+BOILERPLATE_WORDS = 10
 
 
 def words_of(text: Column) -> Column:
@@ -36,17 +46,18 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
 
-def failed_line(line: Column) -> Column:
+def failed_line(line: Column, boilerplate: Sequence[str] = BOILERPLATE) -> Column:
     """Whether a line breaks one of the line rules. A blank line breaks none."""
     words = F.size(words_of(line))
-    ends = line.rlike(r"""[.!?\u2026:;\u3002\uff01\uff1f]["'\u201d\u2019\u00bb)\]]*[\x20\x09-\x0D]*$""")
+    ends = line.rlike(rf"""[{SENTENCE_ENDS}]["'\u201d\u2019\u00bb)\]]*[\x20\x09-\x0D]*$""")
     separators = F.size(F.split(line, r"(?<=[\x20\x09-\x0D])[|>\u00bb\u2022\u00b7/]+(?=[\x20\x09-\x0D]|$)")) - 1
+    phrases = reduce(add, (F.lower(line).contains(phrase).cast("int") for phrase in boilerplate), F.lit(0))
     # Signs hung on words and shouted words are advertising or noise.
     noise = F.size(F.split(line, r"[#*$%&|<>]{2,}|\p{Lu}!!")) - 1
     return (((words >= SENTENCE_WORDS) & ~ends)
             | ((separators > 1) & (separators * 100 >= words * SEPARATORS_PERCENT))
             | ((noise > 0) & (noise * 100 >= words * SEPARATORS_PERCENT))
-            | reduce(or_, (F.lower(line).contains(phrase) for phrase in BOILERPLATE)))
+            | ((phrases > 0) & (words <= phrases * BOILERPLATE_WORDS)))
 
 
 def _repeated_words(frame: DataFrame) -> DataFrame:
@@ -73,13 +84,14 @@ def _repeated_words(frame: DataFrame) -> DataFrame:
     return frame.withColumn("n_repeat_words", F.aggregate(added, F.lit(0).cast("long"), lambda total, x: total + x))
 
 
-def judge(docs: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, boilerplate: Sequence[str] = BOILERPLATE) -> DataFrame:
     """``doc_id``, the counts behind the rules, ``base_failed``, ``kept_text`` and ``kept``.
 
     ``kept_text`` is the text without its failed lines; ``lost_percent`` is the
     share of characters that went. ``kept`` is false for documents that fail the
     base rules (fewer than 10 words, or over 20 % of them in repeated windows) or
-    lose more than half. A NULL text has no words and so is not kept.
+    lose more than half. A NULL text has no words and so is not kept. ``boilerplate``
+    holds phrases in lower case that mark notices and page footers.
     """
     frame = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("_text"))
     frame = frame.withColumns({
@@ -88,7 +100,7 @@ def judge(docs: DataFrame) -> DataFrame:
     })
     frame = _repeated_words(frame).withColumns({
         "_full": F.filter("_lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-        "_good": F.filter("_lines", lambda line: ~failed_line(line)),
+        "_good": F.filter("_lines", lambda line: ~failed_line(line, boilerplate)),
     })
     without = lambda signs: F.length(F.translate("_text", signs, ""))
     frame = frame.select(
