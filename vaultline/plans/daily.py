@@ -15,7 +15,9 @@ takes back a day and all after it.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property, reduce
+from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,33 +324,36 @@ class DailyLoad:
         self.wh.write_day("checks", "check_suite", self.day, self.check_suite())
 
     # -- the whole day ---------------------------------------------------
-    def levels(self) -> list[list[tuple[str, callable]]]:
-        """Steps grouped by dependency level; steps of one level are independent."""
-        out = [[(FEED_CODES, self.sum_up_codes), (FEED_OUTFLOW, self.sum_up_outflow)]]
-        for step in (1, 2, 3, 4):
-            out.append([(d.name, lambda n=d.name: self.update_dimension(n))
-                        for d in DIMENSIONS if d.step == step])
-        out.append([(f, lambda n=f: self.write_fact(n)) for f in FACTS if f != "fact_pd_payment_due"])
-        out.append([("fact_pd_payment_due", lambda: self.write_fact("fact_pd_payment_due"))])
-        out.append([("check_suite", self.run_checks)])
-        return out
+    def steps(self) -> dict[str, Callable[[], None]]:
+        """What writes each table of the day; every table comes after its parents."""
+        return {
+            FEED_CODES: self.sum_up_codes,
+            FEED_OUTFLOW: self.sum_up_outflow,
+            **{d.name: partial(self.update_dimension, d.name) for d in sorted(DIMENSIONS, key=lambda d: d.step)},
+            **{name: partial(self.write_fact, name) for name in FACTS},
+            "check_suite": self.run_checks,
+        }
 
     def apply(self, only: set[str] | None = None, stop_after: int | None = None, parallelism: int = 8) -> DailyLoad:
-        """Write every table of the day that the open load lacks, level by level, or
-        those in ``only`` (which must hold their parents too). The independent steps of
-        a level are submitted as concurrent Spark jobs, which keeps the cluster busy
-        while small code dimensions are built. ``stop_after`` ends after that many steps."""
-        from concurrent.futures import ThreadPoolExecutor
-
-        budget = stop_after if stop_after is not None else 10**9
+        """Write every table of the day that the open load lacks, or those in ``only``
+        (which must hold their parents too). A table is begun as soon as its parents are
+        written; up to ``parallelism`` are built as concurrent Spark jobs, which keeps the
+        cluster busy while small code dimensions are built. ``stop_after`` ends after
+        that many tables."""
+        waiting = {name: step for name, step in self.steps().items()
+                   if (only is None or name in only) and not self.wh.has(name, self.day)}
+        waiting = dict(list(waiting.items())[:stop_after])
+        running: dict[Future, str] = {}
         # Every table of the day is written when this ends; what it kept in
         # between is no longer read.
         with ScratchRun(self.spark) as scratch, ThreadPoolExecutor(
                 max_workers=max(1, parallelism), initializer=scratch.adopt) as pool:
-            for level in self.levels():
-                level = [step for step in level if (only is None or step[0] in only) and not self.wh.has(step[0], self.day)][:budget]
-                budget -= len(level)
-                for future in [pool.submit(step) for _, step in level]:
+            while waiting or running:
+                unwritten = {*waiting, *running.values()}
+                for name in [name for name in waiting if unwritten.isdisjoint(PARENTS.get(name, ()))]:
+                    running[pool.submit(waiting.pop(name))] = name
+                for future in wait(running, return_when=FIRST_COMPLETED).done:
+                    del running[future]
                     future.result()
         return self
 
