@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from vaultline.operators.merge import latest_by_key
 from vaultline.plans import jobs, reports
 from vaultline.sources.extracts import read_extract
 
@@ -35,5 +36,5 @@ def test_transfers_count_where_the_sender_was_on_the_day(spark):
 
 def test_no_transfer_is_lost(spark, small_dir):
     total = jobs.customer_transfer_volume_as_booked(spark, small_dir).selectExpr("sum(transfers)", "sum(amount)").first()
-    latest = jobs.latest_by_key(read_extract(spark, small_dir, "funds_transfers"), "transaction_id", "loaded_at")
+    latest = latest_by_key(read_extract(spark, small_dir, "funds_transfers"), "transaction_id", "loaded_at")
     assert total == latest.where("status = 'SUCCESS'").selectExpr("count(*)", "sum(amount)").first()

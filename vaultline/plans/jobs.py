@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultline.operators import quality
-from vaultline.operators.merge import latest_by_key, merge_upsert
 from vaultline.operators.scd2 import Scd2Spec, classify_snapshots, initial_load, valid_on
 from vaultline.plans import facts, reports, staging
 from vaultline.plans.daily import (
@@ -35,6 +34,7 @@ from vaultline.sources.csv_extracts import read_csv_extract, write_csv_extract
 from vaultline.sources.extracts import (
     as_date, extract_days, extract_path, read_extract, read_snapshot,
 )
+from vaultline.sources.keyed import KeyedTable
 from vaultline.sources.schemas import CODE_LIST_SCHEMAS, ENTITY_KEYS, ENTITY_TABLES, EXTRACT_SCHEMAS
 from vaultline.sources.tables import HistoryTable, write_partition
 from vaultline.sources.warehouse import Warehouse
@@ -362,16 +362,14 @@ def scd2_classify(spark: SparkSession, data_dir: str, previous_day=EXAMPLE_DAY,
 def dim_merge_upsert(spark: SparkSession, data_dir: str, target_day=EXAMPLE_DAY,
                      source_day=LAST_DAY) -> DataFrame:
     """Store one day's payment accounts, merge the next day's snapshot into
-    them on the account id (open_date kept from the stored row) and store the
-    merged state back as the table's new version."""
-    schema = EXTRACT_SCHEMAS["payment_accounts"]
-    table = HistoryTable(spark, fresh_folder(spark, "merge"), schema)
-    source_all = read_extract(spark, data_dir, "payment_accounts")
-    table.replace(source_all.where(F.col("extract_date") == F.lit(as_date(target_day))).distinct())
-    target = table.as_of_version(1)
-    source = source_all.where(F.col("extract_date") == F.lit(as_date(source_day))).distinct()
-    version = table.replace(merge_upsert(target, source, "account_payment_id", ("open_date",)))
-    return table.as_of_version(version)
+    them on the account id (open_date kept from the stored row) and return the
+    table as it is then stored."""
+    table = KeyedTable(spark, fresh_folder(spark, "merge"), EXTRACT_SCHEMAS["payment_accounts"], "account_payment_id")
+    accounts = read_extract(spark, data_dir, "payment_accounts")
+    snapshot = lambda day: accounts.where(F.col("extract_date") == F.lit(as_date(day))).distinct()
+    table.upsert(snapshot(target_day))
+    table.upsert(snapshot(source_day), keep=("open_date",))
+    return table.read()
 
 
 # -- table history ----------------------------------------------------------------
@@ -596,22 +594,13 @@ def overdue_exposure_by_branch(spark: SparkSession, data_dir: str, run_date=EXAM
 def transfer_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the transfer feed into a table keyed by transaction id, one
     arrival day at a time, the latest arrival of each transfer winning."""
-    schema = EXTRACT_SCHEMAS["funds_transfers"]
-    table = HistoryTable(spark, fresh_folder(spark, "transfer-upsert"), schema)
+    table = KeyedTable(spark, fresh_folder(spark, "transfer-upsert"), EXTRACT_SCHEMAS["funds_transfers"],
+                       "transaction_id", newest_by="loaded_at")
     feed = read_extract(spark, data_dir, "funds_transfers")
-    days = [r[0] for r in feed.select(F.to_date("loaded_at").alias("d")).distinct()
-            .orderBy("d").collect()]
-    version = None
-    for day in days:
-        batch = latest_by_key(feed.where(F.to_date("loaded_at") == F.lit(day)), "transaction_id",
-                              "loaded_at")
-        if version is None:
-            merged = batch
-        else:
-            merged = latest_by_key(table.as_of_version(version).unionByName(batch),
-                                   "transaction_id", "loaded_at")
-        version = table.replace(merged)
-    return table.as_of_version(version)
+    arrival = F.to_date("loaded_at")
+    for day, in feed.select(arrival.alias("day")).where("day is not null").distinct().orderBy("day").collect():
+        table.upsert(feed.where(arrival == F.lit(day)))
+    return table.read()
 
 
 def warehouse_sql_adhoc(spark: SparkSession, data_dir: str,
