@@ -74,4 +74,6 @@ def test_many_small_batches_stay_in_few_parts(spark, tmp_path):
     for i in range(9):
         table.upsert(spark.createDataFrame([(f"k{i}", "new", None, i), ("shared", str(i), None, i)], SCHEMA))
         assert len(table.parts()) <= 4
+    named = {part["path"] for version in range(1, 10) for part in table.parts(version)}
+    assert {os.path.basename(path) for path in named} == set(os.listdir(tmp_path / "parts"))
     assert rows(table) == [*((f"k{i}", "new", None, i) for i in range(9)), ("shared", "8", None, 8)]

@@ -4,7 +4,8 @@
 MATCHED INSERT`` does, as one full outer join: matched keys take every
 source column (a source NULL overwrites) except the excluded ones, new keys
 are inserted, target-only keys are kept. Rows with a NULL key never match
-and are kept from both sides as they are.
+and are kept from both sides as they are. Keys must be unique on each side;
+``sources.keyed.KeyedTable`` checks this and stores the result.
 
 ``latest_by_key`` keeps, per key, the row with the greatest ordering value;
 it is an aggregation with a partial (map-side) step, so a key repeated many

@@ -84,8 +84,10 @@ class KeyedTable:
             self._require_unique(part)
         if not part["rows"]:
             return version
-        write_text(self.spark, f"{self.root}/_commits/{version + 1:08d}.json",
-                   json.dumps({"parts": self._written_together([*parts, part])}), replace=False)
+        together = self._written_together([*parts, part])
+        write_text(self.spark, f"{self.root}/_commits/{version + 1:08d}.json", json.dumps({"parts": together}), replace=False)
+        if part not in together:  # no commit ever named it
+            remove_own_folder(self.spark, part["path"])
         return version + 1
 
     def _read_part(self, part: dict) -> DataFrame:
