@@ -1,10 +1,12 @@
 """Streaming versions of the transfer jobs.
 
 Each job reads a landing folder of Parquet files as a stream (files are
-taken in arrival order, ``max_files`` per micro-batch), keeps its progress
+taken in arrival order, ``max_bytes`` per micro-batch), keeps its progress
 and any state in a checkpoint folder, and can be stopped and started again
 at any point: a restarted query resumes after the last committed batch, so
-no row is lost or counted twice.
+no row is lost or counted twice. Every batch commits all partitions of the
+state, so batches are measured by size: many small files take no more of them
+than a few large ones.
 
 * ``start_transfer_fact`` appends qualifying transfers to the fact table,
   partitioned by booking day, whenever they arrive. The file sink's own log
@@ -15,6 +17,7 @@ no row is lost or counted twice.
 * ``start_account_outflow`` keeps running outgoing totals per account the
   same way.
 
+State is kept in RocksDB, so it may outgrow the executors' memory.
 ``foreachBatch`` outputs are written to ``batch_id=<n>`` folders with
 overwrite, so a batch replayed after a failure replaces its own output.
 """
@@ -30,11 +33,16 @@ from vaultline.plans.facts import FUNDS_TRANSFER_COLUMNS
 from vaultline.sources.schemas import EXTRACT_SCHEMAS
 
 
-def read_feed_stream(spark: SparkSession, landing: str, table: str, max_files: int = 1) -> DataFrame:
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def read_feed_stream(spark: SparkSession, landing: str, table: str, max_bytes: int = 1 << 29) -> DataFrame:
     """A landing folder of Parquet files of ``table`` as a stream."""
+    own = spark.newSession()  # the caller's other streams keep their state store
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     return (
-        spark.readStream.schema(EXTRACT_SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files)
+        own.readStream.schema(EXTRACT_SCHEMAS[table])
+        .option("maxBytesPerTrigger", max_bytes)
         .parquet(landing)
     )
 
@@ -54,8 +62,8 @@ def transfer_fact_rows(stream: DataFrame) -> DataFrame:
 
 
 def start_transfer_fact(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                        once: bool = True, max_files: int = 1) -> StreamingQuery:
-    rows = transfer_fact_rows(read_feed_stream(spark, landing, "funds_transfers", max_files))
+                        once: bool = True, max_bytes: int = 1 << 29) -> StreamingQuery:
+    rows = transfer_fact_rows(read_feed_stream(spark, landing, "funds_transfers", max_bytes))
     writer = rows.writeStream.format("parquet").partitionBy("dtf_day_id").option("path", output)
     return _start(writer.outputMode("append"), checkpoint, once)
 
@@ -72,8 +80,8 @@ def _batch_writer(output: str):
 
 
 def start_card_dedup(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                     once: bool = True, max_files: int = 1) -> StreamingQuery:
-    stream = read_feed_stream(spark, landing, "card_transactions", max_files)
+                     once: bool = True, max_bytes: int = 1 << 29) -> StreamingQuery:
+    stream = read_feed_stream(spark, landing, "card_transactions", max_bytes)
     cols = stream.columns
     others = [c for c in cols if c != "card_transaction_id"]
     first = stream.groupBy("card_transaction_id").agg(
@@ -89,8 +97,8 @@ def read_card_dedup(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_account_outflow(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          once: bool = True, max_files: int = 1) -> StreamingQuery:
-    stream = read_feed_stream(spark, landing, "funds_transfers", max_files)
+                          once: bool = True, max_bytes: int = 1 << 29) -> StreamingQuery:
+    stream = read_feed_stream(spark, landing, "funds_transfers", max_bytes)
     totals = (
         stream.where(F.col("from_account").isNotNull()).groupBy("from_account")
         .agg(F.sum("amount").cast("decimal(30,2)").alias("outflow"),
