@@ -27,3 +27,14 @@ def test_small_files_share_a_batch(spark, tmp_path):
         assert len([name for name in os.listdir(output) if name.startswith("batch_id=")]) == batch
         totals = {tuple(r) for r in st.read_account_outflow(spark, output).collect()}
         assert totals == {(account, Decimal(16 * batch), 8 * batch) for account in "ab"}
+
+
+def test_the_first_arrival_counts_in_any_batch(spark, tmp_path):
+    landing, output, checkpoint = (str(tmp_path / name) for name in ("landing", "output", "checkpoint"))
+    row = lambda key, day: {"card_transaction_id": key, "loaded_at": dt.datetime(2026, 3, day), "description": f"{key} on {day}"}
+    for batch, rows in enumerate(([row(k, 3) for k in range(9)], [row(k, 2 + k % 3) for k in range(12)]), 1):
+        land(spark, "card_transactions", f"{landing}/{batch}", rows, files=4)
+        st.start_card_dedup(spark, f"{landing}/*", output, checkpoint).awaitTermination()
+        assert len([name for name in os.listdir(output) if name.startswith("batch_id=")]) == batch
+    found = {r.card_transaction_id: r.description for r in st.read_card_dedup(spark, output).collect()}
+    assert found == {k: f"{k} on {min(2 + k % 3, 3 if k < 9 else 9)}" for k in range(12)}
