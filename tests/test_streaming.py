@@ -38,3 +38,20 @@ def test_the_first_arrival_counts_in_any_batch(spark, tmp_path):
         assert len([name for name in os.listdir(output) if name.startswith("batch_id=")]) == batch
     found = {r.card_transaction_id: r.description for r in st.read_card_dedup(spark, output).collect()}
     assert found == {k: f"{k} on {min(2 + k % 3, 3 if k < 9 else 9)}" for k in range(12)}
+
+
+def test_a_batch_commits_only_its_changes_to_few_partitions(spark, tmp_path):
+    landing, output, checkpoint = (str(tmp_path / name) for name in ("landing", "output", "checkpoint"))
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.shuffle.partitions", 100_000)
+    assert st.state_partitions(caller) == 4 * spark.sparkContext.defaultParallelism
+    for batch, partitions in enumerate((3, 5), 1):  # a restarted stream keeps its first number
+        caller.conf.set("spark.sql.shuffle.partitions", partitions)
+        land(spark, "card_transactions", f"{landing}/{batch}", [
+            {"card_transaction_id": k, "loaded_at": dt.datetime(2026, 3, 4 - batch)} for k in range(20 * batch)], files=2)
+        query = st.start_card_dedup(caller, f"{landing}/*", output, checkpoint)
+        query.awaitTermination()
+        state = query.lastProgress.stateOperators[0]
+        assert (state.numShufflePartitions, state.numRowsTotal, state.customMetrics["rocksdbBytesCopied"]) == (3, 20 * batch, 0)
+    found = {r.card_transaction_id: r.loaded_at.day for r in st.read_card_dedup(spark, output).collect()}
+    assert found == dict.fromkeys(range(40), 2)

@@ -6,7 +6,8 @@ and any state in a checkpoint folder, and can be stopped and started again
 at any point: a restarted query resumes after the last committed batch, so
 no row is lost or counted twice. Every batch commits all partitions of the
 state, so batches are measured by size: many small files take no more of them
-than a few large ones.
+than a few large ones. The state has a few partitions for each core, and a
+batch commits only what it changed in them.
 
 * ``start_transfer_fact`` appends qualifying transfers to the fact table,
   partitioned by booking day, whenever they arrive. The file sink's own log
@@ -36,10 +37,17 @@ from vaultline.sources.schemas import EXTRACT_SCHEMAS
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of state partitions of a new stream; a restarted one keeps those it has."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+
 def read_feed_stream(spark: SparkSession, landing: str, table: str, max_bytes: int = 1 << 29) -> DataFrame:
     """A landing folder of Parquet files of ``table`` as a stream."""
     own = spark.newSession()  # the caller's other streams keep their state store
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
+    own.conf.set("spark.sql.shuffle.partitions", state_partitions(spark))
     return (
         own.readStream.schema(EXTRACT_SCHEMAS[table])
         .option("maxBytesPerTrigger", max_bytes)
