@@ -4,7 +4,9 @@ single-partition window over an entity table."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+from vaultline.operators.merge import earliest_by_key, latest_by_key
 from vaultline.plans import facts, reports
 from vaultline.sources.extracts import read_extract, read_snapshot
 
@@ -38,3 +40,15 @@ def test_surrogate_keys_use_range_partitioning_not_a_global_window(spark, small_
     plan = _plan(df)
     assert "SinglePartition" not in plan
     assert "Window" not in plan
+
+
+def test_latest_rows_are_sorted_by_the_hash_of_their_key(spark):
+    # Numbers alone would be aggregated without a sort.
+    feed = spark.createDataFrame([("FT0001", 1, "old"), ("FT0001", 2, "new"), ("FT0002", 1, "x"), (None, 1, "a"), (None, 2, "b")],
+                                 "k string, t int, s string")
+    for pick, expected in ((latest_by_key, [("FT0001", 2, "new"), ("FT0002", 1, "x"), (None, 2, "b")]),
+                           (earliest_by_key, [("FT0001", 1, "old"), ("FT0002", 1, "x"), (None, 1, "a")])):
+        df = pick(feed, "k", "t")
+        sorts = re.findall(r"Sort \[\w+#\d+(L?)", _plan(df))
+        assert sorts and set(sorts) == {"L"}  # by a long, not by the text
+        assert {tuple(r) for r in df.collect()} == set(expected)

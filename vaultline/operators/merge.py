@@ -14,7 +14,9 @@ times is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,29 +42,32 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str,
     return merged.unionByName(null_keys)
 
 
-def latest_by_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
+def latest_by_key(df: DataFrame, key: str, order_col: str, sorted_by_key: bool = False) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``.
 
     Rows that tie on ``order_col`` must be identical (as in a feed where a
     re-send has a later arrival time); which of them is kept is then moot.
+    With ``sorted_by_key`` the rows are sorted by the key itself, which a merge
+    join on it can use; otherwise by its hash, which is faster.
     """
-    columns = df.columns
-    others = [c for c in columns if c != key]
-    row = F.struct(F.col(order_col).alias("_ord"), *[F.col(c) for c in others])
-    return (
-        df.groupBy(key).agg(F.max(row).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-        .select(*columns)
-    )
+    return _one_by_key(df, key, order_col, F.max, sorted_by_key)
 
 
 def earliest_by_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order_col``."""
-    columns = df.columns
-    others = [c for c in columns if c != key]
-    row = F.struct(F.col(order_col).alias("_ord"), *[F.col(c) for c in others])
+    return _one_by_key(df, key, order_col, F.min)
+
+
+def _one_by_key(df: DataFrame, key: str, order_col: str, pick: Callable[[Column], Column],
+                sorted_by_key: bool = False) -> DataFrame:
+    """The row that ``pick`` chooses for each key.
+
+    Picking whole rows sorts them by what they are grouped by. Keys often begin alike
+    (a prefix, zeros), so comparing them is slow; their hashes mostly differ at once.
+    """
+    others = [order_col, *(c for c in df.columns if c not in (key, order_col))]
+    grouping = [F.col(key)] if sorted_by_key else [F.xxhash64(key).alias("_hash"), F.col(key)]
     return (
-        df.groupBy(key).agg(F.min(row).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-        .select(*columns)
+        df.groupBy(*grouping).agg(pick(F.struct(*others)).alias("_row"))
+        .select(*[F.col(c) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])
     )

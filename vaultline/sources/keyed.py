@@ -82,7 +82,7 @@ class KeyedTable:
         keyed, unkeyed = rows.where(F.col(self.key).isNotNull()), rows.where(F.col(self.key).isNull())
         keyed = keyed.repartition(buckets, self.key)
         if self.newest_by:
-            keyed = latest_by_key(keyed, self.key, self.newest_by)
+            keyed = latest_by_key(keyed, self.key, self.newest_by, sorted_by_key=True)
         if parts and (self.newest_by or keep):
             keyed = self._against_stored(keyed, parts, keep)
         part = self._write(keyed.unionByName(unkeyed), buckets)
